@@ -26,7 +26,9 @@ from marketlens.operators import segment as seg
 from marketlens.operators import sellers as se
 from marketlens.plans.catalog import Marketplace
 from marketlens.sources.readers import Sources
-from marketlens.sources.store import reliable_checkpoint, save_named
+from marketlens.plans import publish as pub
+from marketlens.sources.store import reliable_checkpoint, save_named, shared_dir, table_location
+from marketlens.sources.validation import validate_sources
 
 START, END = sa.DEFAULT_RANGE
 
@@ -483,5 +485,28 @@ def executive_summaries(spark, root):
     return rep.executive_summaries(_scorecard(spark, root), START, END)
 
 
-def sources(spark, root) -> Sources:
-    return Sources(spark, root)
+# ---------------------------------------------------------------- validation and publication
+
+def _store(spark) -> str:
+    return f"{shared_dir(spark)}/marketlens/store"
+
+
+def source_validation(spark, root):
+    return validate_sources(
+        spark,
+        Sources(spark, root),
+        table_location(spark, "quarantine"),
+        table_location(spark, "source_validation"),
+    )
+
+
+def publish_marts(spark, root):
+    return pub.publish_marts(spark, root, _store(spark))
+
+
+def source_freshness(spark, root):
+    return pub.source_freshness(spark, root, _store(spark))
+
+
+def load_marts(spark, root):
+    return pub.load_marts(spark, root, _store(spark))[1]
