@@ -11,6 +11,7 @@ so rows are never lost or counted twice however late they arrive.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,11 @@ TABLE_TAG = "_table"
 
 
 def raw_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of one raw table in Parquet, with the declared schema."""
+    """A file stream of one raw table in Parquet, with the declared schema.
+
+    New files may land in ``path`` itself or in partition-style folders below
+    it (``path/arrival=0001/``).
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
@@ -72,9 +77,13 @@ def start_daily_mart_stream(
         raise ValueError(f"{mart} needs streams of {', '.join(missing)}")
     maintainer = DailyMartMaintainer(spark, mart, store, static=static, window=window)
     union = tagged_union({t: streams[t] for t in needed})
+    # Micro-batch ids restart for a new checkpoint, so they are namespaced by
+    # it: a replay under the same checkpoint is recognised, another stream's
+    # batches are not mistaken for it.
+    namespace = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        maintainer.apply(batch_id, split_batch(batch, needed))
+        maintainer.apply(f"{namespace}-{batch_id:09d}", split_batch(batch, needed))
 
     writer = union.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
