@@ -494,7 +494,7 @@ def _store(spark) -> str:
 def source_validation(spark, root):
     return validate_sources(
         spark,
-        Sources(spark, root),
+        Sources(spark, root, check_columns=True),
         table_location(spark, "quarantine"),
         table_location(spark, "source_validation"),
     )

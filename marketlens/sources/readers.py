@@ -36,13 +36,21 @@ def _conform(df: DataFrame, name: str, path: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one raw table stored as Parquet and conform it to its schema."""
+def read_parquet_source(spark: SparkSession, path: str, name: str, check_columns: bool = True) -> DataFrame:
+    """Read one raw table stored as Parquet with its declared schema.
+
+    With ``check_columns`` the file footers are read first and a declared
+    column missing from the files raises; without it the declared schema is
+    applied directly (no footer read), as a production reader does once the
+    sources have been validated. A missing table raises either way, and a
+    column stored with another type fails the scan.
+    """
     try:
-        df = spark.read.parquet(path)
+        if check_columns:
+            return _conform(spark.read.parquet(path), name, path)
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
     except AnalysisException as exc:
         raise SourceError(f"table {name} is missing or unreadable at {path}") from exc
-    return _conform(df, name, path)
 
 
 def read_csv_source(
@@ -85,8 +93,9 @@ def read_csv_source(
 class Sources(Mapping[str, DataFrame]):
     """The raw tables under one folder, read on first use.
 
-    ``Sources(spark, root)`` maps each raw table name to a conformed
-    DataFrame. Tables can also be supplied directly (``tables=``), which is how
+    ``Sources(spark, root)`` maps each raw table name to a DataFrame with the
+    declared schema; ``check_columns=True`` also verifies every declared
+    column against the file footers before use. Tables can also be supplied directly (``tables=``), which is how
     tests and streaming micro-batches pass in their own frames.
     """
 
@@ -96,10 +105,12 @@ class Sources(Mapping[str, DataFrame]):
         root: str | None = None,
         fmt: str = "parquet",
         tables: Mapping[str, DataFrame] | None = None,
+        check_columns: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.check_columns = check_columns
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -110,7 +121,7 @@ class Sources(Mapping[str, DataFrame]):
                 raise SourceError(f"table {name} was not supplied")
             path = table_path(self.root, name, self.fmt)
             if self.fmt == "parquet":
-                self._tables[name] = read_parquet_source(self.spark, path, name)
+                self._tables[name] = read_parquet_source(self.spark, path, name, self.check_columns)
             elif self.fmt == "csv":
                 self._tables[name] = read_csv_source(self.spark, path, name)
             else:
@@ -127,4 +138,4 @@ class Sources(Mapping[str, DataFrame]):
         """A copy with some tables swapped for the given frames."""
         merged = {n: df for n, df in self._tables.items()}
         merged.update(tables)
-        return Sources(self.spark, self.root, self.fmt, merged)
+        return Sources(self.spark, self.root, self.fmt, merged, self.check_columns)

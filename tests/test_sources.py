@@ -29,7 +29,9 @@ def test_missing_table_and_column_stop_the_job(spark, tmp_path):
     path = os.path.join(str(tmp_path), "buyers.parquet")
     fixture_sources(spark)["buyers"].drop("customer_state").write.parquet(path)
     with pytest.raises(SourceError, match="customer_state"):
-        read_parquet_source(spark, path, "buyers")
+        read_parquet_source(spark, path, "buyers", check_columns=True)
+    with pytest.raises(SourceError, match="customer_state"):
+        Sources(spark, str(tmp_path), check_columns=True)["buyers"]
 
 
 def test_given_tables_conform(spark, sf0001):
