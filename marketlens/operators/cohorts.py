@@ -69,12 +69,18 @@ def pivot_retention(matrix: DataFrame, value: str = "retention_pct") -> DataFram
     return matrix.groupBy("cohort_month").pivot("month_number").agg(F.first(value)).orderBy("cohort_month")
 
 
-def retention_kpis(assignments: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Active persons, repeat rate, orders per person, latest month-one retention."""
+def retention_kpis(assignments: DataFrame, retention: DataFrame) -> DataFrame:
+    """Active persons, repeat rate, orders per person, latest month-one retention.
+
+    ``retention`` is the cohort retention (or the filled matrix; both give the
+    same figure): the latest cohort's offset-1 cell, 0 when it is absent or
+    filled, which also covers the case of no cohort reaching offset 1.
+    """
     per_person = assignments.groupBy("customer_unique_id").agg(F.countDistinct("order_id").alias("n"))
-    latest = matrix.where(F.col("month_number") == 1).agg(
-        F.coalesce(F.max_by("retention_pct", "cohort_month"), F.lit(0.0))
+    per_cohort = retention.groupBy("cohort_month").agg(
+        F.max(F.when(F.col("month_number") == 1, F.col("retention_pct"))).alias("_m1")
     )
+    latest = per_cohort.agg(F.coalesce(F.max_by(F.coalesce("_m1", F.lit(0.0)), "cohort_month"), F.lit(0.0)))
     agg = per_person.agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.count_if(F.col("n") > 1).alias("_repeat"),

@@ -3,10 +3,11 @@
 Every step is keyed by ``series_key``, so one job fits one series (the whole
 marketplace) or thousands (per state, category or seller) alike:
 
-* the gap-free daily series comes from a grouped sum and ``sequence`` over each
-  key's date span;
-* the centred seven-day mean is computed by exploding each day onto its
-  neighbours and aggregating, so no window has to hold a series in one task;
+* the gap-free daily series comes from a grouped sum (the only step whose
+  work grows with the data) and ``sequence`` over each key's date span;
+* after that a key holds one row per calendar day, so per-key windows (the
+  centred seven-day mean, series length, feature moments) are bounded by
+  the calendar, not by the data volume;
 * the ridge fit is solved from per-(key, fit) sufficient statistics (feature
   means, deviations and the 9 x 9 cross-product matrix), which are grouped
   aggregates; only the tiny 9 x 9 solve runs in Python, one row per series.
@@ -18,7 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,34 +48,35 @@ def keyed_daily_values(rows: DataFrame, key: Column | str | None, value: str, da
 def daily_series(daily: DataFrame) -> DataFrame:
     """Gap-free series per key from its first to last day, missing days 0.
 
-    ``t`` counts days from the key's first day.
+    ``t`` counts days from the key's first day. A key's days are bounded by
+    the calendar (not by data volume), so each key's daily values are gathered
+    into one map and the full day range is generated from it, which takes one
+    shuffle on the key instead of a generated range joined back to the data.
     """
-    span = daily.groupBy(KEY).agg(F.min("date").alias("_d0"), F.max("date").alias("_d1"))
-    days = span.select(KEY, "_d0", F.explode(F.sequence("_d0", "_d1")).alias("date"))
-    return days.join(daily, [KEY, "date"], "left").select(
+    per_key = daily.groupBy(KEY).agg(
+        F.min("date").alias("_d0"),
+        F.max("date").alias("_d1"),
+        F.map_from_entries(F.collect_list(F.struct("date", "revenue"))).alias("_by_day"),
+    )
+    days = per_key.select(KEY, "_by_day", F.posexplode(F.sequence("_d0", "_d1")).alias("t", "date"))
+    return days.select(
         KEY,
         "date",
-        F.datediff("date", "_d0").cast("int").alias("t"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.col("t").cast("int").alias("t"),
+        F.coalesce(F.element_at("_by_day", F.col("date")), F.lit(0.0)).alias("revenue"),
     )
 
 
 def smoothed(series: DataFrame, half_width: int = 3) -> DataFrame:
     """Centred mean over days ``date - 3 .. date + 3`` that exist in the series.
 
-    Each day is copied onto its neighbours (seven rows per day) and averaged
-    per (key, day); joining back to the series keeps only real days, so the
-    window shrinks at both ends.
+    The series is gap-free, so that is a window of rows; at both ends it
+    shrinks to the days that exist. The window is partitioned by series key,
+    and a key holds one row per calendar day, so no partition outgrows the
+    calendar.
     """
-    offsets = F.sequence(F.lit(-half_width), F.lit(half_width))
-    spread = series.select(KEY, "date", "revenue", F.explode(offsets).alias("_o")).select(
-        KEY, F.date_add("date", F.col("_o")).alias("date"), "revenue"
-    )
-    # A copy landing outside the key's span has no day to join to; the join
-    # drops it, and every neighbour inside the span exists because the series
-    # is gap-free, so the mean covers exactly the existing days.
-    means = spread.groupBy(KEY, "date").agg(F.avg("revenue").alias("revenue_smooth"))
-    return series.join(means, [KEY, "date"], "inner").select(KEY, "date", "t", "revenue", "revenue_smooth")
+    w = Window.partitionBy(KEY).orderBy("date").rowsBetween(-half_width, half_width)
+    return series.select(KEY, "date", "t", "revenue", F.avg("revenue").over(w).alias("revenue_smooth"))
 
 
 def seasonal_columns(t: Column, date: Column) -> dict[str, Column]:
@@ -107,7 +109,7 @@ def holdout(series: DataFrame, strict: bool = True) -> DataFrame:
     With ``strict`` a series shorter than 60 days fails the job with a clear
     error when it runs; otherwise such a series gets NULL holdout columns.
     """
-    n = series.groupBy(KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    n = F.count(F.lit(1)).over(Window.partitionBy(KEY)).cast("int")
     h = F.least(F.greatest(F.lit(30), F.floor(0.15 * F.col("n")).cast("int")), F.col("n") - 14)
     short = F.col("n") < MIN_DAYS
     if strict:
@@ -123,8 +125,10 @@ def holdout(series: DataFrame, strict: bool = True) -> DataFrame:
         ).otherwise(h)
     else:
         h = F.when(~short, h)
-    n = n.withColumn("holdout_days", h.cast("int"))
-    return series.join(n, KEY).withColumn("is_holdout", F.col("t") >= F.col("n") - F.col("holdout_days"))
+    with_n = series.withColumn("n", n)
+    return with_n.withColumn("holdout_days", h.cast("int")).withColumn(
+        "is_holdout", F.col("t") >= F.col("n") - F.col("holdout_days")
+    )
 
 
 # ---------------------------------------------------------------- ridge
@@ -138,24 +142,31 @@ def _fit_rows(prepared: DataFrame) -> DataFrame:
 
 
 def ridge_statistics(prepared: DataFrame) -> DataFrame:
-    """Per (key, fit): means, population deviations and centred cross-products."""
+    """Per (key, fit): means, population deviations and centred cross-products.
+
+    The moments are windows over (key, fit) and the cross-products a grouped
+    aggregate on the same keys, so both share one shuffle. A (key, fit)
+    partition holds at most one row per series day.
+    """
     rows = _fit_rows(prepared)
-    moments = rows.groupBy(KEY, "fit").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("revenue_smooth").alias("y_mean"),
-        *[F.avg(f).alias(f"m_{f}") for f in FEATURES],
-        *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES],
-    )
+    w = Window.partitionBy(KEY, "fit")
+    moments = {
+        "y_mean": F.avg("revenue_smooth").over(w),
+        **{f"m_{f}": F.avg(f).over(w) for f in FEATURES},
+        **{f"s_{f}": F.stddev_pop(f).over(w) for f in FEATURES},
+    }
+    rows = rows.withColumns(moments)
     z = {
         f: (F.col(f) - F.col(f"m_{f}")) / F.when(F.col(f"s_{f}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{f}"))
         for f in FEATURES
     }
     yc = F.col("revenue_smooth") - F.col("y_mean")
-    cross = rows.join(moments, [KEY, "fit"]).groupBy(KEY, "fit").agg(
+    return rows.groupBy(KEY, "fit").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.first(c).alias(c) for c in moments],
         *[F.sum(z[a] * z[b]).alias(f"zz_{i}_{j}") for i, a in enumerate(FEATURES) for j, b in enumerate(FEATURES) if j >= i],
         *[F.sum(z[a] * yc).alias(f"zy_{i}") for i, a in enumerate(FEATURES)],
     )
-    return moments.join(cross, [KEY, "fit"])
 
 
 COEF_SCHEMA = T.StructType(

@@ -281,7 +281,7 @@ def retention_matrix(spark, root):
 
 def retention_kpis(spark, root):
     a = _assignments(spark, root)
-    return co.retention_kpis(a, co.retention_matrix(co.cohort_retention(a)))
+    return co.retention_kpis(a, co.cohort_retention(a))
 
 
 def retention_curve(spark, root):
@@ -345,7 +345,7 @@ class _Segmentation:
 
     def __init__(self, spark, root, k: int | None = 4):
         rfm = reliable_checkpoint(_rfm(spark, root))
-        self.capped = reliable_checkpoint(seg.rfm_capped(rfm))
+        self.capped = seg.rfm_capped(rfm)
         self.z = reliable_checkpoint(seg.rfm_standardized(self.capped))
         self.clusters = None if k is None else seg.customer_clusters(self.z, k=k, checkpoint=False)
 

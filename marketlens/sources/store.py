@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,10 +58,12 @@ def save_named(df: DataFrame, name: str) -> DataFrame:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a table in the shared folder and cut its lineage.
 
-    Used before iterative algorithms so that a lost executor re-reads the
-    checkpoint instead of recomputing the whole upstream plan.
+    Used before iterative or repeated use, so that a lost executor re-reads
+    the stored rows instead of recomputing the whole upstream plan. Writing a
+    table computes ``df`` once, where an eager ``checkpoint()`` runs it once to
+    count and again to save.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(df.sparkSession)}/marketlens/checkpoints/{uuid.uuid4().hex}"
+    return write_table(df, path)

@@ -114,7 +114,8 @@ def test_cohorts(m):
     assert cells == {("2017-01-01", 0): 100.0, ("2017-01-01", 1): 50.0, ("2017-02-01", 0): 100.0, ("2017-02-01", 1): 0.0}
     curve = {r.month_number: r.avg_retention_pct for r in co.retention_curve(matrix).collect()}
     assert curve == {0: 100.0, 1: 25.0}
-    k = co.retention_kpis(a, matrix).first()
+    k = co.retention_kpis(a, co.cohort_retention(a)).first()
+    assert k == co.retention_kpis(a, matrix).first()
     assert k.repeat_rate_pct == pytest.approx(100 / 3)
     assert k.latest_month_1_retention_pct == 0.0
 
