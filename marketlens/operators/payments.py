@@ -87,3 +87,21 @@ def monthly_cancellations(
         .agg(F.sum("canceled_orders").alias("canceled_orders"))
         .orderBy("month")
     )
+
+
+def state_delivery_trend(orders_fact: DataFrame, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1]) -> DataFrame:
+    """Per buyer state and purchase month: delivered orders, mean delivery days, on-time rate.
+
+    Delivered orders in range with a state; the means skip orders without a
+    delivery time, so they show whether a region's deliveries are speeding up.
+    """
+    f = orders_fact.where(
+        in_date_range("order_purchase_timestamp", start, end)
+        & (F.col("order_status") == "delivered")
+        & F.col("customer_state").isNotNull()
+    )
+    return f.groupBy("customer_state", "month_year").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        F.avg(F.col("is_on_time").cast("double")).alias("on_time_rate"),
+    )

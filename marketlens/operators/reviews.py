@@ -36,10 +36,14 @@ def review_scope(
     end=DEFAULT_RANGE[1],
     category: str | Column | None = None,
 ) -> DataFrame:
-    """``(order_id, review_score)`` rows of the scope; one row per order."""
+    """``(order_id, review_score)`` rows of the scope; one row per order.
+
+    Without a category the scope is the order fact itself, and it also carries
+    ``review_comment`` so the term counter needs no join back to the fact.
+    """
     if category is None:
         return orders_fact.where(in_date_range("order_purchase_timestamp", start, end)).select(
-            "order_id", "review_score"
+            "order_id", "review_score", "review_comment"
         )
     return order_category_reviews.where(
         _category_match(category) & F.col("order_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
@@ -206,9 +210,13 @@ def review_term_frequencies(
     """
     spark = scope.sparkSession
     words = english_stop_words() if stop_words is None else [w.lower() for w in stop_words]
-    comments = scope.select("order_id").join(
-        orders_fact.select("order_id", "review_comment"), "order_id", "inner"
-    ).where(F.col("review_comment").isNotNull())
+    if "review_comment" in scope.columns:
+        comments = scope.select("order_id", "review_comment")
+    else:
+        comments = scope.select("order_id").join(
+            orders_fact.select("order_id", "review_comment"), "order_id", "inner"
+        )
+    comments = comments.where(F.col("review_comment").isNotNull())
     trimmed = F.regexp_replace("review_comment", r"^\s+|\s+$", "")
     size = comments.agg(
         (

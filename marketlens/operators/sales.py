@@ -155,3 +155,30 @@ def category_list(order_items_fact: DataFrame) -> DataFrame:
 def date_bounds(orders_fact: DataFrame) -> DataFrame:
     """First and last purchase date of the facts (the default report range)."""
     return orders_fact.agg(F.min("order_date").alias("date_min"), F.max("order_date").alias("date_max"))
+
+
+def category_period_over_period(
+    order_items_fact: DataFrame, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1]
+) -> DataFrame:
+    """Line revenue per display category in ``[start, end]`` against the equally long period before.
+
+    One scan covers both periods; change_pct is NULL when the previous
+    revenue is 0, direction is 'up' only for a positive change.
+    """
+    s, e = as_date(start), as_date(end)
+    prev_start = s - dt.timedelta(days=(e - s).days + 1)
+    ts = F.col("order_purchase_timestamp")
+    current = ts >= F.lit(s.isoformat() + " 00:00:00").cast("timestamp_ntz")
+    f = order_items_fact.where(in_window(ts, prev_start, e + dt.timedelta(days=1)))
+    agg = f.groupBy("category_display").agg(
+        F.coalesce(F.sum(F.when(current, F.col("line_total"))), F.lit(0)).cast("double").alias("current_value"),
+        F.coalesce(F.sum(F.when(~current, F.col("line_total"))), F.lit(0)).cast("double").alias("previous_value"),
+    )
+    change = F.when(
+        F.col("previous_value") != 0,
+        (F.col("current_value") - F.col("previous_value")) / F.col("previous_value") * 100.0,
+    )
+    return agg.withColumn("change_pct", change).withColumn(
+        "direction",
+        F.when(F.col("change_pct") > 0, F.lit("up")).when(F.col("change_pct").isNotNull(), F.lit("down")),
+    )

@@ -157,6 +157,10 @@ def revenue_heatmap(spark, root):
     return sa.revenue_heatmap(_m(spark, root).orders_fact)
 
 
+def category_period_over_period(spark, root):
+    return sa.category_period_over_period(_m(spark, root).order_items_fact)
+
+
 # ---------------------------------------------------------------- geography
 
 def state_metric(spark, root):
@@ -227,6 +231,10 @@ def monthly_cancellations(spark, root):
     return pay.monthly_cancellations(mt.cancellations_daily(_m(spark, root).orders_fact))
 
 
+def state_delivery_trend(spark, root):
+    return pay.state_delivery_trend(_m(spark, root).orders_fact)
+
+
 # ---------------------------------------------------------------- sellers
 
 def _scorecard(spark, root) -> DataFrame:
