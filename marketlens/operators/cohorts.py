@@ -11,17 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import in_date_range
+from marketlens.operators.facts import delivered_orders
 from marketlens.operators.sales import DEFAULT_RANGE
 
 
 def cohort_assignments(orders_fact: DataFrame, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1]) -> DataFrame:
     """Delivered orders in range with order month, cohort month and month offset."""
-    rows = orders_fact.where(
-        in_date_range("order_purchase_timestamp", start, end)
-        & (F.col("order_status") == "delivered")
-        & F.col("customer_unique_id").isNotNull()
-    ).select("order_id", "customer_unique_id", F.trunc("order_date", "month").alias("order_month"))
+    rows = delivered_orders(orders_fact, start, end).where(F.col("customer_unique_id").isNotNull()).select("order_id", "customer_unique_id", F.trunc("order_date", "month").alias("order_month"))
     first = rows.groupBy("customer_unique_id").agg(F.min("order_month").alias("cohort_month"))
     joined = rows.join(first, "customer_unique_id")
     months = (F.year("order_month") - F.year("cohort_month")) * 12 + (
@@ -45,23 +41,30 @@ def cohort_retention(assignments: DataFrame) -> DataFrame:
     )
 
 
-def retention_matrix(retention: DataFrame) -> DataFrame:
+def retention_matrix(retention: DataFrame, with_observable: bool = False) -> DataFrame:
     """Every cohort with every offset seen in some cohort, absent cells as 0.
 
     The offsets form a short calendar list; it is computed once as a scalar
-    subquery and exploded onto each cohort row.
+    subquery and exploded onto each cohort row. A cell whose month lies after
+    the last month with any order has not happened yet and is filled with 0
+    like an empty one; ``with_observable`` adds an ``observable`` flag that
+    tells the two apart.
     """
     offsets = retention.agg(F.sort_array(F.collect_set("month_number"))).scalar()
     cohorts = retention.select("cohort_month", "cohort_size").distinct()
     grid = cohorts.select("cohort_month", "cohort_size", F.explode(offsets).alias("month_number"))
     cells = retention.select("cohort_month", "month_number", "customers", "retention_pct")
-    return grid.join(cells, ["cohort_month", "month_number"], "left").select(
+    out = grid.join(cells, ["cohort_month", "month_number"], "left").select(
         "cohort_month",
         "month_number",
         F.coalesce("customers", F.lit(0).cast("bigint")).alias("customers"),
         F.coalesce("retention_pct", F.lit(0.0)).alias("retention_pct"),
         "cohort_size",
     )
+    if with_observable:
+        last = retention.agg(F.max(F.add_months("cohort_month", F.col("month_number")))).scalar()
+        out = out.withColumn("observable", F.add_months("cohort_month", F.col("month_number")) <= last)
+    return out
 
 
 def pivot_retention(matrix: DataFrame, value: str = "retention_pct") -> DataFrame:
@@ -96,8 +99,14 @@ def retention_kpis(assignments: DataFrame, retention: DataFrame) -> DataFrame:
     )
 
 
-def retention_curve(matrix: DataFrame) -> DataFrame:
-    """Unweighted mean retention per offset, filled zeros included."""
+def retention_curve(matrix: DataFrame, observable_only: bool = False) -> DataFrame:
+    """Unweighted mean retention per offset, filled zeros included.
+
+    With ``observable_only`` (on a matrix built ``with_observable``) cells
+    that have not happened yet are left out of the mean.
+    """
+    if observable_only:
+        matrix = matrix.where("observable")
     return matrix.groupBy("month_number").agg(F.avg("retention_pct").alias("avg_retention_pct")).orderBy(
         "month_number"
     )

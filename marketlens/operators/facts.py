@@ -40,6 +40,25 @@ def restrict_to_orders(child: DataFrame, orders: DataFrame) -> DataFrame:
     return child.join(orders.select("order_id"), "order_id", "left_semi")
 
 
+def delivered_orders(orders_fact: DataFrame, start=None, end=None) -> DataFrame:
+    """Orders whose status is exactly ``delivered``, optionally in a report range.
+
+    The range applies only when both bounds are given (whole end day
+    included), as the report pages do.
+    """
+    from marketlens.functions import in_date_range
+
+    rows = orders_fact
+    if start is not None and end is not None:
+        rows = rows.where(in_date_range("order_purchase_timestamp", start, end))
+    return rows.where(F.col("order_status") == "delivered")
+
+
+def line_totals(order_lines: DataFrame) -> DataFrame:
+    """Adds ``line_total = price + freight_value`` (there is no quantity)."""
+    return order_lines.withColumn("line_total", F.col("price") + F.col("freight_value"))
+
+
 # ---------------------------------------------------------------- roll-ups
 
 def order_item_rollup(order_lines: DataFrame) -> DataFrame:
@@ -212,7 +231,6 @@ def orders_fact(
     restricted to it. Orders without lines, payments or reviews stay, with
     zero sums and counts and the documented labels.
     """
-    zero = F.lit(0)
     buyer = buyers.dropDuplicates(["customer_id"]).select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state", "customer_zip_code_prefix"
     )
@@ -232,7 +250,20 @@ def orders_fact(
         .join(buyer, "customer_id", "left")
     )
     f = f.join(geo, f["customer_zip_code_prefix"] == geo["_zip"], "left").drop("_zip")
-    f = f.withColumns(
+    f = order_defaults(f)
+    f = calendar_features(delivery_features(f))
+    return f.select(*ORDERS_FACT_COLUMNS)
+
+
+def order_defaults(df: DataFrame) -> DataFrame:
+    """Fill the roll-up columns of orders without lines, payments or reviews.
+
+    Sums, counts and the largest instalment count become 0, the two payment
+    labels ``not_defined``, the multi-payment flag false and the comment
+    empty; ``review_score`` and ``payment_types`` stay NULL.
+    """
+    zero = F.lit(0)
+    return df.withColumns(
         {
             "item_price": F.coalesce("item_price", zero.cast("decimal(22,2)")),
             "item_freight": F.coalesce("item_freight", zero.cast("decimal(22,2)")),
@@ -250,8 +281,6 @@ def orders_fact(
             "review_count": F.coalesce("review_count", zero.cast("bigint")),
         }
     )
-    f = calendar_features(delivery_features(f))
-    return f.select(*ORDERS_FACT_COLUMNS)
 
 
 ORDER_CONTEXT = [
@@ -279,9 +308,8 @@ def order_items_fact(
         .join(products, "product_id", "left")
         .join(sellers, "seller_id", "left")
     )
-    return f.select(
-        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
-        (F.col("price") + F.col("freight_value")).alias("line_total"),
+    return line_totals(f).select(
+        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "line_total",
         *ORDER_CONTEXT,
         F.coalesce("product_category_name", F.lit(NOT_DEFINED)).alias("product_category_name"),
         F.coalesce("category_display", F.lit(NOT_DEFINED_DISPLAY)).alias("category_display"),

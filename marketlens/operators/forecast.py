@@ -67,15 +67,19 @@ def daily_series(daily: DataFrame) -> DataFrame:
     )
 
 
-def smoothed(series: DataFrame, half_width: int = 3) -> DataFrame:
+def smoothed(series: DataFrame, half_width: int = 3, centred: bool = True) -> DataFrame:
     """Centred mean over days ``date - 3 .. date + 3`` that exist in the series.
 
+    ``centred=False`` uses the trailing window ``date - 6 .. date`` instead,
+    which does not look ahead into the holdout days.
+
     The series is gap-free, so that is a window of rows; at both ends it
     shrinks to the days that exist. The window is partitioned by series key,
     and a key holds one row per calendar day, so no partition outgrows the
     calendar.
     """
-    w = Window.partitionBy(KEY).orderBy("date").rowsBetween(-half_width, half_width)
+    lo, hi = (-half_width, half_width) if centred else (-2 * half_width, 0)
+    w = Window.partitionBy(KEY).orderBy("date").rowsBetween(lo, hi)
     return series.select(KEY, "date", "t", "revenue", F.avg("revenue").over(w).alias("revenue_smooth"))
 
 
@@ -336,8 +340,13 @@ class RevenueForecast:
         self.scores = backtest(self.prepared, self.coefs)
         self.forecast = forecast(self.prepared, self.coefs, self.scores, self.horizon)
 
-    def kpis(self) -> DataFrame:
-        """Per key: totals, peak month, growth against the last 31 actual days, scores."""
+    def kpis(self, baseline_days: int = 31) -> DataFrame:
+        """Per key: totals, peak month, growth against recent actuals, scores.
+
+        Growth compares the first 30 forecast days with the last
+        ``baseline_days`` actual days (31 by default, so a flat series shows a
+        small decline).
+        """
         f = self.forecast
         months = f.groupBy(KEY, "month").agg(F.sum("predicted").alias("_mv"))
         peak = months.groupBy(KEY).agg(
@@ -346,7 +355,7 @@ class RevenueForecast:
         last = self.series.groupBy(KEY).agg(F.max("date").alias("_last"))
         recent = (
             self.series.join(last, KEY)
-            .where(F.col("date") >= F.date_sub("_last", 30))
+            .where(F.col("date") >= F.date_sub("_last", int(baseline_days) - 1))
             .groupBy(KEY)
             .agg(F.sum("revenue").alias("_recent"))
         )

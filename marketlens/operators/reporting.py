@@ -4,6 +4,8 @@ summaries. All of them run over whole tables as column expressions."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,24 +162,61 @@ TOPIC_KEYWORDS = [
 ]
 
 
-def route_topic(text: Column, keywords=TOPIC_KEYWORDS, default: str = "help") -> Column:
-    """The first topic with a keyword occurring as a substring of the lower-cased text."""
+def route_topic(text: Column, keywords=TOPIC_KEYWORDS, default: str = "help", whole_words: bool = False) -> Column:
+    """The first topic with a keyword occurring in the lower-cased text.
+
+    Keywords match as substrings (so 'which' contains 'hi'); ``whole_words``
+    requires them to stand alone between non-letters instead.
+    """
     low = F.lower(text)
     expr = None
     for topic, words in keywords:
         cond = None
         for w in words:
-            c = low.contains(F.lit(w))
+            if whole_words:
+                c = low.rlike(r"(?U)(^|[^\p{L}\p{N}_])" + re.escape(w) + r"($|[^\p{L}\p{N}_])")
+            else:
+                c = low.contains(F.lit(w))
             cond = c if cond is None else (cond | c)
         expr = F.when(cond, F.lit(topic)) if expr is None else expr.when(cond, F.lit(topic))
     return F.when(text.isNull(), F.lit(default)).otherwise(expr.otherwise(F.lit(default)))
 
 
-def question_routing(conversations: DataFrame) -> DataFrame:
+def question_routing(conversations: DataFrame, whole_words: bool = False) -> DataFrame:
     """Each user turn tagged with the digest topic its keywords ask about."""
     return conversations.where(F.col("role") == "user").select(
-        "conv_id", "turn", route_topic(F.col("text")).alias("topic")
+        "conv_id", "turn", route_topic(F.col("text"), whole_words=whole_words).alias("topic")
+    )
+
+
+# Digest section that answers each topic.
+TOPIC_SECTIONS = {
+    "revenue": "totals",
+    "category": "top_categories",
+    "state": "top_states",
+    "review": "reviews",
+    "delivery": "delivery",
+    "payment": "payments",
+}
+
+
+def routed_answers(routing: DataFrame, digest: DataFrame) -> DataFrame:
+    """Attach to each routed question the digest line of its topic.
+
+    The digest has a few dozen rows; its lines are folded into one text per
+    section and joined to the questions by topic (greeting and help get none).
+    """
+    lines = digest.select(
+        "section",
+        "rank",
+        F.concat_ws(": ", F.col("label"), F.coalesce(F.format_number("value", 2), F.lit(""))).alias("line"),
+    )
+    per_section = lines.groupBy("section").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "line"))), lambda x: x["line"]), "; ").alias("answer")
     )
+    topics = F.create_map(*[F.lit(x) for kv in TOPIC_SECTIONS.items() for x in kv])
+    q = routing.withColumn("section", F.element_at(topics, F.col("topic")))
+    return q.join(F.broadcast(per_section), "section", "left").select("conv_id", "turn", "topic", "answer")
 
 
 ACTION_LINE = (

@@ -88,14 +88,14 @@ def seller_rating_vs_speed(scorecard: DataFrame, n: int = 2000, seed: int = 42)
     )
 
 
-def seller_on_time_by_state(scorecard: DataFrame, n: int = 15) -> DataFrame:
-    """The ``n`` seller states with the lowest mean seller on-time rate."""
+def seller_on_time_by_state(scorecard: DataFrame, n: int = 15, worst_first: bool = True) -> DataFrame:
+    """The ``n`` seller states with the lowest mean seller on-time rate
+    (``worst_first=False`` lists the best states instead)."""
     agg = scorecard.where(F.col("seller_state").isNotNull()).groupBy("seller_state").agg(
         F.avg("on_time_rate").alias("on_time_rate"), F.count(F.lit(1)).alias("sellers")
     )
-    return rank_top(agg, [F.asc_nulls_last("on_time_rate"), F.asc("seller_state")], n).select(
-        "rank", "seller_state", "on_time_rate", "sellers"
-    )
+    rate = F.asc_nulls_last("on_time_rate") if worst_first else F.desc_nulls_last("on_time_rate")
+    return rank_top(agg, [rate, F.asc("seller_state")], n).select("rank", "seller_state", "on_time_rate", "sellers")
 
 
 def _tier(value: str, green: float, amber: float):

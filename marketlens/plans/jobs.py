@@ -332,16 +332,22 @@ def rfm_features(spark, root):
     return _rfm(spark, root)
 
 
+def _stored_rfm(spark, root):
+    # The quantile caps and z-score moments are scalar subqueries over the
+    # RFM table; storing it once keeps them from re-running the fact joins.
+    return reliable_checkpoint(_rfm(spark, root))
+
+
 def rfm_capped(spark, root):
-    return seg.rfm_capped(_rfm(spark, root))
+    return seg.rfm_capped(_stored_rfm(spark, root))
 
 
 def approx_rfm_capped(spark, root):
-    return seg.approx_rfm_capped(_rfm(spark, root))
+    return seg.approx_rfm_capped(_stored_rfm(spark, root))
 
 
 def rfm_standardized(spark, root):
-    return seg.rfm_standardized(seg.rfm_capped(_rfm(spark, root)))
+    return seg.rfm_standardized(seg.rfm_capped(_stored_rfm(spark, root)))
 
 
 class _Segmentation:
@@ -352,7 +358,7 @@ class _Segmentation:
     """
 
     def __init__(self, spark, root, k: int | None = 4):
-        rfm = reliable_checkpoint(_rfm(spark, root))
+        rfm = _stored_rfm(spark, root)
         self.capped = seg.rfm_capped(rfm)
         self.z = reliable_checkpoint(seg.rfm_standardized(self.capped))
         self.clusters = None if k is None else seg.customer_clusters(self.z, k=k, checkpoint=False)
@@ -387,7 +393,7 @@ def customer_segments(spark, root):
 
 
 def rfm_projection(spark, root):
-    return seg.rfm_projection(seg.rfm_standardized(seg.rfm_capped(_rfm(spark, root))))
+    return seg.rfm_projection(_Segmentation.features(spark, root).z)
 
 
 def segment_summary(spark, root):

@@ -131,3 +131,19 @@ def test_empty_range(m):
     heat = sa.revenue_heatmap(m.orders_fact, "2010-01-01", "2010-01-31")
     assert heat.count() == 168
     assert heat.agg(F.sum("revenue")).first()[0] == 0
+
+
+def test_observable_cells_and_curve(m):
+    a = co.cohort_assignments(m.orders_fact)
+    matrix = co.retention_matrix(co.cohort_retention(a), with_observable=True)
+    flags = {(str(r.cohort_month), r.month_number): r.observable for r in matrix.collect()}
+    assert flags[("2017-02-01", 1)] is False and flags[("2017-01-01", 1)] is True
+    curve = {r.month_number: r.avg_retention_pct for r in co.retention_curve(matrix, observable_only=True).collect()}
+    assert curve == {0: 100.0, 1: 50.0}
+
+
+def test_named_helpers(m):
+    from marketlens.operators.facts import delivered_orders
+
+    assert delivered_orders(m.orders_fact).count() == 4
+    assert delivered_orders(m.orders_fact, "2017-01-01", "2017-01-31").count() == 2
