@@ -4,6 +4,7 @@ from marketlens.functions.columns import (
     as_date,
     day_after,
     first_non_null,
+    hash_sample,
     in_date_range,
     in_window,
     rank_top,
@@ -16,6 +17,7 @@ __all__ = [
     "as_date",
     "day_after",
     "first_non_null",
+    "hash_sample",
     "in_date_range",
     "in_window",
     "rank_top",

@@ -110,3 +110,35 @@ def rank_top(
         df = df.orderBy(*order).limit(int(n))
     w = Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+_HASH_SPAN = 1 << 64
+_HASH_MIN = -(1 << 63)
+
+
+def hash_sample(df: DataFrame, id_col: str, n: int, seed: int) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows: those with the smallest ``sample_key``.
+
+    ``orderBy(key).limit(n)`` would send every partition's own top ``n`` to a
+    single task, which grows with the number of partitions. The key is a hash
+    of a unique id, so it is uniform: a threshold expected to keep
+    ``n + 10 * sqrt(n)`` rows is applied as a plain filter first, the kept
+    rows are counted, and the threshold widens until at least ``n`` rows pass
+    (in practice never needed). The final top-``n`` then works on that small
+    set. Ids must be unique in ``df``.
+    """
+    keyed = df.withColumn("_sample_key", sample_key(id_col, seed))
+    total = keyed.count()
+    if total <= n:
+        return keyed.drop("_sample_key")
+    fraction = min(1.0, (n + 10.0 * n ** 0.5) / total)
+    while True:
+        threshold = _HASH_MIN + int(fraction * _HASH_SPAN)
+        if fraction >= 1.0:
+            kept = keyed
+            break
+        kept = keyed.where(F.col("_sample_key") < F.lit(threshold))
+        if kept.count() >= n:
+            break
+        fraction = min(1.0, fraction * 2)
+    return kept.orderBy("_sample_key", id_col).limit(int(n)).drop("_sample_key")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import sample_key
+from marketlens.functions import hash_sample
 
 
 def _review_measures():
@@ -111,18 +111,10 @@ def cancellations_daily(orders_fact: DataFrame) -> DataFrame:
 def orders_sample(orders_fact: DataFrame, n: int = 12000, seed: int = 42) -> DataFrame:
     """A reproducible sample of at most ``n`` orders with a value and delivery days.
 
-    Orders are ranked by a hash of their id and the seed and the ``n``
-    smallest are kept: the same input gives the same rows on any partitioning,
-    and the plan is a distributed top-k, so no task holds more than ``n`` rows.
+    The ``n`` orders with the smallest hash of (id, seed) are kept, so the same
+    input gives the same rows on any partitioning (see ``hash_sample``, which
+    filters by a hash threshold before the final top-n).
     """
     eligible = orders_fact.where(F.col("total_order_value").isNotNull() & F.col("delivery_days").isNotNull())
-    key = sample_key("order_id", seed)
-    return (
-        eligible.select(
-            "order_id", "order_purchase_timestamp", "total_order_value", "delivery_days", "review_score",
-            key.alias("_k"),
-        )
-        .orderBy("_k", "order_id")
-        .limit(int(n))
-        .drop("_k")
-    )
+    cols = eligible.select("order_id", "order_purchase_timestamp", "total_order_value", "delivery_days", "review_score")
+    return hash_sample(cols, "order_id", n, seed)

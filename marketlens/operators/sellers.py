@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import in_date_range, rank_top, sample_key
+from marketlens.functions import hash_sample, in_date_range, rank_top
 from marketlens.operators.sales import DEFAULT_RANGE
 
 ELLIPSIS = "…"
@@ -80,12 +80,8 @@ def seller_rating_vs_speed(scorecard: DataFrame, n: int = 2000, seed: int = 42)
     eligible = scorecard.where(
         F.col("avg_delivery").isNotNull() & F.col("avg_rating").isNotNull() & F.col("on_time_rate").isNotNull()
     )
-    return (
-        eligible.withColumn("_k", sample_key("seller_id", seed))
-        .orderBy("_k", "seller_id")
-        .limit(int(n))
-        .select("seller_id", "avg_delivery", "avg_rating", "on_time_rate", "revenue")
-    )
+    cols = eligible.select("seller_id", "avg_delivery", "avg_rating", "on_time_rate", "revenue")
+    return hash_sample(cols, "seller_id", n, seed)
 
 
 def seller_on_time_by_state(scorecard: DataFrame, n: int = 15, worst_first: bool = True) -> DataFrame:

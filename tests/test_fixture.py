@@ -147,3 +147,14 @@ def test_named_helpers(m):
 
     assert delivered_orders(m.orders_fact).count() == 4
     assert delivered_orders(m.orders_fact, "2017-01-01", "2017-01-31").count() == 2
+
+
+def test_hash_sample_is_exact_and_partition_independent(spark):
+    from marketlens.functions import hash_sample, sample_key
+
+    df = spark.range(20000).selectExpr("concat('id', cast(id as string)) AS pid", "id")
+    want = [r.pid for r in df.withColumn("k", sample_key("pid", 42)).orderBy("k", "pid").limit(500).collect()]
+    for parts in (1, 7, 32):
+        got = hash_sample(df.repartition(parts), "pid", 500, 42)
+        assert sorted(r.pid for r in got.collect()) == sorted(want)
+    assert hash_sample(df, "pid", 50000, 42).count() == 20000
