@@ -62,13 +62,19 @@ def line_totals(order_lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- roll-ups
 
 def order_item_rollup(order_lines: DataFrame) -> DataFrame:
-    """Per order: item price and freight sums, order value and line counts."""
+    """Per order: item price and freight sums, order value and line counts.
+
+    An order has a handful of distinct products and sellers, so they are
+    counted as set sizes: the lines arrive partitioned by ``order_id`` from the
+    semi join and are aggregated in place, where two distinct counts would
+    expand and shuffle every line twice more.
+    """
     return order_lines.groupBy("order_id").agg(
         F.sum("price").alias("item_price"),
         F.sum("freight_value").alias("item_freight"),
         F.count(F.lit(1)).alias("num_items"),
-        F.countDistinct("product_id").alias("num_products"),
-        F.countDistinct("seller_id").alias("num_sellers"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("num_products"),
+        F.size(F.collect_set("seller_id")).cast("bigint").alias("num_sellers"),
     ).select(
         "order_id",
         "item_price",
@@ -344,7 +350,7 @@ def seller_orders_fact(order_items: DataFrame) -> DataFrame:
     agg = order_items.groupBy("order_id", "seller_id", *carried).agg(
         F.sum("line_total").alias("seller_revenue"),
         F.count(F.lit(1)).alias("seller_item_count"),
-        F.countDistinct("product_id").alias("seller_product_count"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("seller_product_count"),
     )
     return agg.select(
         "order_id", "seller_id", "seller_revenue", "seller_item_count", "seller_product_count", *carried
