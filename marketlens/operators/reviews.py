@@ -232,17 +232,19 @@ def review_term_frequencies(
     counts = tokens.join(F.broadcast(stop), "term", "left_anti").groupBy("term").agg(
         F.count(F.lit(1)).alias("count")
     )
-    singular = F.expr("substring(term, 1, length(term) - 1)")
-    plural = counts.where(F.col("term").endswith("s") & ~F.col("term").endswith("ss")).select(
-        F.col("term").alias("_plural"), singular.alias("_singular")
-    )
-    known = counts.select(F.col("term").alias("_singular"))
-    mapping = plural.join(known, "_singular", "left_semi")
-    merged = (
-        counts.join(mapping, counts["term"] == mapping["_plural"], "left")
-        .select(F.coalesce("_singular", "term").alias("term"), "count")
-        .groupBy("term")
-        .agg(F.sum("count").alias("count"))
+    # A plural ending in 's' (not 'ss') merges into its singular when that
+    # occurs. Its singular never ends in 's' itself (the plural would end in
+    # 'ss'), so every term maps to one candidate key and a second aggregate
+    # over the counted terms decides the merge without a join.
+    plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss")
+    key = F.when(plural, F.expr("substring(term, 1, length(term) - 1)")).otherwise(F.col("term"))
+    groups = counts.withColumn("_key", key).groupBy("_key").agg(
+        F.sum("count").alias("count"),
+        F.max(F.col("term") == F.col("_key")).alias("_has_singular"),
+        F.max("term").alias("_only"),
+    )
+    merged = groups.select(
+        F.when(F.col("_has_singular"), F.col("_key")).otherwise(F.col("_only")).alias("term"), "count"
     )
     top = rank_top(merged, [F.desc("count"), F.asc("term")], n)
     top = top.withColumn("weight", F.col("count") / F.max("count").over(Window.partitionBy()))
