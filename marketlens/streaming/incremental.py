@@ -72,12 +72,14 @@ class DailyMartMaintainer:
     def _log(self) -> DataFrame | None:
         return self._read(f"{self.store}/log/*")
 
-    def applied_batches(self) -> list[str]:
-        """Ids of the batches already merged (a short list, one per batch)."""
+    def is_applied(self, batch_id) -> bool:
+        """Whether batch ``batch_id`` was merged already."""
         log = self._log()
-        if log is None:
-            return []
-        return sorted({str(r["batch"]) for r in log.select("batch").distinct().collect()})
+        return log is not None and log.where(F.col("batch") == str(batch_id)).limit(1).count() > 0
+
+    def applied_count(self) -> int:
+        log = self._log()
+        return 0 if log is None else log.count()
 
     def _latest_version(self) -> str | None:
         log = self._log()
@@ -145,7 +147,7 @@ class DailyMartMaintainer:
     def apply(self, batch_id, batch: Mapping[str, DataFrame]) -> bool:
         """Merge one batch; returns False when it was applied before."""
         bid = str(batch_id)
-        if bid in self.applied_batches():
+        if self.is_applied(bid):
             return False
         previous = self._latest_version()
         for table, rows in batch.items():
@@ -165,7 +167,7 @@ class DailyMartMaintainer:
             )
             merged = kept.unionByName(fresh)
         merged.write.mode("overwrite").parquet(f"{self.store}/mart/v={bid}")
-        seq = len(self.applied_batches()) + 1
+        seq = self.applied_count() + 1
         self.spark.createDataFrame(
             [(bid, bid, seq)], "batch string, version string, seq int"
         ).withColumn("applied_at", F.current_timestamp()).write.mode("overwrite").parquet(
