@@ -170,3 +170,30 @@ def test_short_series_is_rejected_or_flagged(spark):
 def test_horizon_must_be_offered(spark):
     with pytest.raises(ValueError):
         fc.check_horizon(45)
+
+
+@pytest.fixture(scope="module")
+def real_points(spark, sf0001):
+    from marketlens.plans.catalog import Marketplace
+
+    m = Marketplace.open(spark, sf0001)
+    return seg.rfm_standardized(seg.rfm_capped(seg.rfm_features(m.orders_fact))).cache()
+
+
+def test_deterministic_kmeans_on_real_persons(real_points):
+    rows = sorted(real_points.collect())
+    x = np.array([r[1:] for r in rows])
+    lab, dist = numpy_deterministic_kmeans(x, 4, 20)
+    got = {r.customer_unique_id: (r.segment_id, r.distance_sq) for r in seg.deterministic_customer_clusters(real_points).collect()}
+    assert [got[r[0]][0] for r in rows] == list(lab)
+    assert [got[r[0]][1] for r in rows] == pytest.approx(list(dist), abs=1e-7)
+
+
+def test_clusters_of_real_persons_are_a_fixed_point(real_points):
+    got = {r.customer_unique_id: r.segment_id for r in seg.customer_clusters(real_points, k=5).collect()}
+    x = {r[0]: np.array(r[1:]) for r in real_points.collect()}
+    assert set(got) == set(x) and len(set(got.values())) == 5
+    centres = {c: np.mean([x[p] for p in x if got[p] == c], axis=0) for c in set(got.values())}
+    for p, v in x.items():
+        d = {c: float(np.sum((v - m) ** 2)) for c, m in centres.items()}
+        assert d[got[p]] <= min(d.values()) + 1e-9
