@@ -27,7 +27,7 @@ from marketlens.operators import sellers as se
 from marketlens.plans.catalog import Marketplace
 from marketlens.sources.readers import Sources
 from marketlens.plans import publish as pub
-from marketlens.sources.store import reliable_checkpoint, save_named, shared_dir, table_location
+from marketlens.sources.store import new_run_location, reliable_checkpoint, save_named, shared_dir
 from marketlens.sources.validation import validate_sources
 
 START, END = sa.DEFAULT_RANGE
@@ -509,8 +509,8 @@ def source_validation(spark, root):
     return validate_sources(
         spark,
         Sources(spark, root, check_columns=True),
-        table_location(spark, "quarantine"),
-        table_location(spark, "source_validation"),
+        new_run_location(spark, "quarantine"),
+        new_run_location(spark, "source_validation"),
     )
 
 

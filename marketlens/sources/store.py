@@ -52,9 +52,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def new_run_location(spark: SparkSession, name: str, area: str = "tables") -> str:
+    """A fresh folder for one write of table ``name``.
+
+    Every write gets its own folder, so a DataFrame returned by an earlier run
+    keeps reading its own files while a later run writes.
+    """
+    return f"{table_location(spark, name, area)}/run-{uuid.uuid4().hex}"
+
+
 def save_named(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the library table ``name`` and return the stored table."""
-    return write_table(df, table_location(df.sparkSession, name))
+    """Write ``df`` as a new run of the library table ``name`` and return the stored table."""
+    return write_table(df, new_run_location(df.sparkSession, name))
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
