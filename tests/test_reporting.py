@@ -34,3 +34,16 @@ def test_executive_summary_lines(spark):
     assert text[0] == "Executive summary for Seller s1"
     assert text[1] == "- Scope: Period: 2017-01-01 to 2018-08-31"
     assert text[3:7] == ["- Revenue: 1234.50", "- Orders: 3", "- Avg Rating: 4.12", "- On Time Rate: n/a"]
+
+
+def test_routed_answers_attach_the_digest_section(spark):
+    # made-up user messages and digest rows for the test
+    conv = spark.createDataFrame([(1, 1, "user", "best payment type?"), (2, 1, "user", "hello")],
+                                 "conv_id bigint, turn bigint, role string, text string")
+    digest = spark.createDataFrame(
+        [("payments", 2, "boleto", 10.0), ("payments", 1, "credit_card", 90.0), ("totals", 1, "revenue", 100.0)],
+        "section string, rank int, label string, value double",
+    )
+    got = {r.conv_id: (r.topic, r.answer) for r in rep.routed_answers(rep.question_routing(conv), digest).collect()}
+    assert got[1] == ("payment", "credit_card: 90.00; boleto: 10.00")
+    assert got[2] == ("greeting", None)

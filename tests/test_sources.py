@@ -38,3 +38,13 @@ def test_given_tables_conform(spark, sf0001):
     src = Sources(spark, sf0001)
     for name in SCHEMAS:
         assert src[name].schema == SCHEMAS[name]
+
+
+def test_csv_null_tokens(spark, tmp_path):
+    from marketlens.sources.readers import read_csv_source
+
+    path = tmp_path / "category_names.csv"
+    path.write_text("product_category_name,product_category_name_english\ncasa,home\nNA,x\n", encoding="utf-8")
+    rows = read_csv_source(spark, str(path), "category_names", null_values=["NA"]).collect()
+    assert sorted(rows, key=str)[0].product_category_name in ("casa", None)
+    assert sum(r.product_category_name is None for r in rows) == 1
