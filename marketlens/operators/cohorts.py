@@ -8,7 +8,7 @@ handled by skew-aware joins instead of landing whole in one window task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.facts import delivered_orders
@@ -44,27 +44,42 @@ def cohort_retention(assignments: DataFrame) -> DataFrame:
 def retention_matrix(retention: DataFrame, with_observable: bool = False) -> DataFrame:
     """Every cohort with every offset seen in some cohort, absent cells as 0.
 
-    The offsets form a short calendar list; it is computed once as a scalar
-    subquery and exploded onto each cohort row. A cell whose month lies after
-    the last month with any order has not happened yet and is filled with 0
-    like an empty one; ``with_observable`` adds an ``observable`` flag that
-    tells the two apart.
+    ``retention`` has at most one row per (cohort month, offset), a table
+    bounded by the calendar, so the observed offsets come from one window over
+    all of it and each cohort's cells are gathered into a map and exploded
+    over those offsets: the retention is computed once and never joined back.
+    A cell whose month lies after the last month with any order has not
+    happened yet and is filled with 0 like an empty one; ``with_observable``
+    adds an ``observable`` flag that tells the two apart.
     """
-    offsets = retention.agg(F.sort_array(F.collect_set("month_number"))).scalar()
-    cohorts = retention.select("cohort_month", "cohort_size").distinct()
-    grid = cohorts.select("cohort_month", "cohort_size", F.explode(offsets).alias("month_number"))
-    cells = retention.select("cohort_month", "month_number", "customers", "retention_pct")
-    out = grid.join(cells, ["cohort_month", "month_number"], "left").select(
+    everything = Window.partitionBy()
+    r = retention.select(
         "cohort_month",
-        "month_number",
-        F.coalesce("customers", F.lit(0).cast("bigint")).alias("customers"),
-        F.coalesce("retention_pct", F.lit(0.0)).alias("retention_pct"),
         "cohort_size",
+        "month_number",
+        F.struct("customers", "retention_pct").alias("_cell"),
+        F.array_sort(F.collect_set("month_number").over(everything)).alias("_offsets"),
+        F.max(F.add_months("cohort_month", F.col("month_number"))).over(everything).alias("_last"),
+    )
+    per_cohort = r.groupBy("cohort_month", "cohort_size").agg(
+        F.first("_offsets").alias("_offsets"),
+        F.first("_last").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("month_number", "_cell"))).alias("_cells"),
+    )
+    grid = per_cohort.select(
+        "cohort_month", "cohort_size", "_last", "_cells", F.explode("_offsets").alias("month_number")
     )
+    cell = F.element_at(F.col("_cells"), F.col("month_number"))
+    cols = [
+        "cohort_month",
+        "month_number",
+        F.coalesce(cell["customers"], F.lit(0).cast("bigint")).alias("customers"),
+        F.coalesce(cell["retention_pct"], F.lit(0.0)).alias("retention_pct"),
+        "cohort_size",
+    ]
     if with_observable:
-        last = retention.agg(F.max(F.add_months("cohort_month", F.col("month_number")))).scalar()
-        out = out.withColumn("observable", F.add_months("cohort_month", F.col("month_number")) <= last)
-    return out
+        cols.append((F.add_months("cohort_month", F.col("month_number")) <= F.col("_last")).alias("observable"))
+    return grid.select(*cols)
 
 
 def pivot_retention(matrix: DataFrame, value: str = "retention_pct") -> DataFrame:
