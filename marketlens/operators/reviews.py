@@ -152,16 +152,18 @@ def review_box_stats(
 ) -> DataFrame:
     """Exact quartiles, 1.5 x IQR whiskers and outlier counts per most-ordered category.
 
-    Scores are first counted per (category, score); the exact ``percentile``
-    then works on those weighted distinct values, which stay few per
-    category however many reviews there are.
+    One aggregate counts the rows per (category, score), NULL scores included;
+    that table has a row per category and distinct score, however many
+    reviews there are. The category ranking (rows per category are distinct
+    orders), the exact weighted ``percentile`` and the fences all work on it.
     """
-    cats = most_ordered_categories(order_category_reviews, start, end, category, n)
-    counts = (
-        _scored_rows(order_category_reviews, cats, start, end)
-        .groupBy("category_display", "review_score")
-        .agg(F.count(F.lit(1)).alias("freq"))
-    )
+    rows = order_categories_in_range(order_category_reviews, start, end)
+    if category is not None:
+        rows = rows.where(_category_match(category))
+    counts_all = rows.groupBy("category_display", "review_score").agg(F.count(F.lit(1)).alias("freq"))
+    totals = counts_all.groupBy("category_display").agg(F.sum("freq").alias("order_count"))
+    cats = rank_top(totals, [F.desc("order_count"), F.asc("category_display")], n).select("category_display")
+    counts = counts_all.where(F.col("review_score").isNotNull()).join(F.broadcast(cats), "category_display", "left_semi")
     quart = counts.groupBy("category_display").agg(
         F.percentile("review_score", [0.25, 0.5, 0.75], F.col("freq")).alias("_q")
     ).select("category_display", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))

@@ -158,3 +158,15 @@ def test_hash_sample_is_exact_and_partition_independent(spark):
         got = hash_sample(df.repartition(parts), "pid", 500, 42)
         assert sorted(r.pid for r in got.collect()) == sorted(want)
     assert hash_sample(df, "pid", 50000, 42).count() == 20000
+
+
+def test_box_stats_for_one_category(m):
+    rows = order_category_reviews(m.order_items_fact)
+    exact = rv.review_box_stats(rows, category="Home Garden").collect()
+    assert len(exact) == 1
+    b = exact[0]
+    assert (b.scored_orders, b.q1, b.median, b.q3) == (2, 2.875, 3.25, 3.625)
+    assert (b.lower_whisker, b.upper_whisker, b.outlier_count) == (2.5, 4.0, 0)
+    approx = rv.approx_review_box_stats(rows, category="Home Garden").first()
+    assert approx.scored_orders == 2 and approx.q1 in (2.5, 4.0)
+    assert rv.review_box_stats(rows, category="No Such Category").count() == 0
