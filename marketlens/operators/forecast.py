@@ -325,17 +325,15 @@ class RevenueForecast:
     def __init__(self, daily: DataFrame, horizon: int = 90, strict: bool = True) -> None:
         self.horizon = check_horizon(horizon)
         self.strict = strict
-        # The prepared series (one row per key and day) and the coefficients
-        # (one row per key and fit) are small and feed every later stage, so
-        # they are checkpointed once instead of recomputed from the facts.
-        self.prepared = reliable_checkpoint(prepare(smoothed(daily_series(daily)), strict))
+        # The zero-filled series and the prepared series (one row per key and
+        # day) and the coefficients (one row per key and fit) are small and
+        # feed every later stage, so they are stored once instead of
+        # recomputed from the facts.
+        everything = reliable_checkpoint(daily_series(daily))
+        self.series_lengths = everything.groupBy(KEY).agg(F.count(F.lit(1)).cast("int").alias("days"))
+        self.prepared = reliable_checkpoint(prepare(smoothed(everything), strict))
         self.series = self.prepared.select(KEY, "date", "t", "revenue")
         self.smooth = self.prepared.select(KEY, "date", "t", "revenue", "revenue_smooth")
-        if not strict:
-            everything = daily_series(daily)
-            self.series_lengths = everything.groupBy(KEY).agg(F.count(F.lit(1)).cast("int").alias("days"))
-        else:
-            self.series_lengths = self.series.groupBy(KEY).agg(F.count(F.lit(1)).cast("int").alias("days"))
         self.coefs = reliable_checkpoint(ridge_coefficients(self.prepared))
         self.scores = backtest(self.prepared, self.coefs)
         self.forecast = forecast(self.prepared, self.coefs, self.scores, self.horizon)

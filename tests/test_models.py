@@ -197,3 +197,18 @@ def test_clusters_of_real_persons_are_a_fixed_point(real_points):
     for p, v in x.items():
         d = {c: float(np.sum((v - m) ** 2)) for c, m in centres.items()}
         assert d[got[p]] <= min(d.values()) + 1e-9
+
+
+@pytest.mark.parametrize("key", ["category_display", "seller_id"])
+def test_keyed_forecasts_by_category_and_seller(spark, sf0001, key):
+    from marketlens.plans import jobs
+
+    f = jobs._keyed(spark, sf0001, key=key, horizon=30)
+    status = f.series_status()
+    rows = status.collect()
+    assert rows and all(r.status in ("ok", "too_short") for r in rows)
+    ok = {r.series_key for r in rows if r.status == "ok"}
+    assert all((r.backtest_days is None) == (r.status == "too_short") for r in rows)
+    fc_keys = {r.series_key for r in f.forecast.select(fc.KEY).distinct().collect()}
+    assert fc_keys == ok
+    assert f.forecast.count() == 30 * len(ok)
