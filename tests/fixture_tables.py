@@ -51,7 +51,7 @@ REVIEWS = [
     ("r1", "o1", 2, None),
     ("r2", "o1", 3, "não chegou"),
     ("r3", "o2", 5, "ótimo"),
-    ("r4", "o5", 4, None),
+    ("r4", "o5", 4, 'caixa "amassada"\r\nmas chegou, ok'),
 ]
 PAYMENTS = [
     ("o1", "voucher", 1, 75),
