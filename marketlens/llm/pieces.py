@@ -29,7 +29,7 @@ class PieceEncoder:
         self,
         encode_many: Callable[[list[str]], list[list[int]]],
         special: tuple[str, ...] = (),
-        remember: int = 800_000,
+        remember: int = 1_500_000,
     ):
         self.encode_many = encode_many
         self.special = special
