@@ -94,7 +94,7 @@ def retention_kpis(assignments: DataFrame, retention: DataFrame) -> DataFrame:
     same figure): the latest cohort's offset-1 cell, 0 when it is absent or
     filled, which also covers the case of no cohort reaching offset 1.
     """
-    per_person = assignments.groupBy("customer_unique_id").agg(F.countDistinct("order_id").alias("n"))
+    per_person = assignments.groupBy("customer_unique_id").agg(F.count("order_id").alias("n"))
     per_cohort = retention.groupBy("cohort_month").agg(
         F.max(F.when(F.col("month_number") == 1, F.col("retention_pct"))).alias("_m1")
     )

@@ -111,12 +111,14 @@ def holdout(series: DataFrame, strict: bool = True) -> DataFrame:
 
     h = min(max(30, floor(0.15 n)), n - 14); the last h days are the holdout.
     With ``strict`` a series shorter than 60 days fails the job with a clear
-    error when it runs; otherwise such a series gets NULL holdout columns.
+    error when it runs, an empty one at once; otherwise such a series gets NULL holdout columns.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(KEY)).cast("int")
     h = F.least(F.greatest(F.lit(30), F.floor(0.15 * F.col("n")).cast("int")), F.col("n") - 14)
     short = F.col("n") < MIN_DAYS
     if strict:
+        if series.isEmpty():
+            raise ValueError(f"the revenue series is empty; at least {MIN_DAYS} days are needed to backtest a forecast")
         h = F.when(
             short,
             F.raise_error(

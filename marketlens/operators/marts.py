@@ -36,7 +36,7 @@ def orders_daily(orders_fact: DataFrame) -> DataFrame:
 def status_daily(orders_fact: DataFrame) -> DataFrame:
     """Distinct orders per purchase date and status."""
     return orders_fact.groupBy("order_date", "order_status").agg(
-        F.countDistinct("order_id").alias("order_count")
+        F.count("order_id").alias("order_count")
     )
 
 

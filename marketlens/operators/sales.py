@@ -103,7 +103,7 @@ def orders_by_status(orders_fact: DataFrame, start=DEFAULT_RANGE[0], end=DEFAULT
     computed after the aggregate.
     """
     counts = _in_range(orders_fact, start, end).groupBy("order_status").agg(
-        F.countDistinct("order_id").alias("order_count")
+        F.count("order_id").alias("order_count")
     )
     with_share = counts.withColumn(
         "share", F.col("order_count") / F.sum("order_count").over(Window.partitionBy())

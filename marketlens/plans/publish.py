@@ -27,7 +27,7 @@ from marketlens.plans.catalog import Marketplace, PublishedFacts
 from marketlens.sources.readers import table_path
 from marketlens.sources.schemas import RAW_TABLES
 
-SCHEMA_VERSION = 1
+SCHEMA_VERSION = 2
 FACTS = ("orders_fact", "order_items_fact", "payments_fact", "seller_orders_fact")
 MARTS = (
     "orders_daily", "status_daily", "dow_hour_daily", "category_daily", "state_daily", "city_daily",
@@ -50,16 +50,15 @@ MART_BUILDERS = {
 PARTITIONS = {"orders_fact": ["purchase_year"]}
 
 
-def source_signatures(spark: SparkSession, raw_root: str, fmt: str = "parquet") -> DataFrame:
-    """Per raw table: number of files, total bytes and a hash of (path, size, mtime).
+def file_signatures(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Per named path: number of files, total bytes and a hash of (path, size, mtime).
 
     File metadata comes from the ``binaryFile`` source without reading file
     contents; the hash is a sum of per-file hashes, so it is independent of
     listing order and aggregates partially.
     """
     parts = []
-    for name in RAW_TABLES:
-        path = table_path(raw_root, name, fmt)
+    for name, path in paths.items():
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
@@ -82,6 +81,20 @@ def source_signatures(spark: SparkSession, raw_root: str, fmt: str = "parquet")
     return out
 
 
+def source_signatures(spark: SparkSession, raw_root: str, fmt: str = "parquet") -> DataFrame:
+    """Signature of every raw table's files."""
+    return file_signatures(spark, {name: table_path(raw_root, name, fmt) for name in RAW_TABLES})
+
+
+def published_signatures(spark: SparkSession, base: str) -> list[dict]:
+    """Signature of every published table's files."""
+    return [r.asDict() for r in file_signatures(spark, {name: f"{base}/{name}" for name in PUBLISHED}).collect()]
+
+
+def _unchanged(then: dict | None, now: dict | None) -> bool:
+    return then is not None and now is not None and all(then[k] == now[k] for k in ("files", "bytes", "file_hash"))
+
+
 def _publications(spark: SparkSession, store: str) -> DataFrame | None:
     try:
         return spark.read.json(f"{store}/publications/*/_manifest")
@@ -122,6 +135,7 @@ def publish_marts(spark: SparkSession, raw_root: str, store: str, fmt: str = "pa
         "raw_root": raw_root,
         "tables": counts,
         "sources": signatures,
+        "files": published_signatures(spark, base),
     }
     spark.createDataFrame(
         [(pub_id, manifest["published_at"], SCHEMA_VERSION, json.dumps(manifest))],
@@ -141,8 +155,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def source_freshness(spark: SparkSession, raw_root: str, store: str, fmt: str = "parquet") -> DataFrame:
     """Whether the newest publication can be served, with the reason if not.
 
-    One row per check: ``publication`` (a complete one exists and is
-    readable), ``schema_version``, ``table:<name>`` for each published table,
+    One row per check: ``publication`` (a complete one exists),
+    ``schema_version``, ``table:<name>`` for each published table (its files
+    are those that were written),
     and ``source:<name>`` for each raw table (its files' signature is
     unchanged). ``stale`` is true when any check fails.
     """
@@ -156,18 +171,19 @@ def source_freshness(spark: SparkSession, raw_root: str, store: str, fmt: str =
         ok = manifest.get("schema_version") == SCHEMA_VERSION
         rows.append(("schema_version", ok, str(manifest.get("schema_version"))))
         base = f"{store}/publications/{pub}"
+        then = {s["table_name"]: s for s in manifest.get("files", [])}
+        try:
+            now = {s["table_name"]: s for s in published_signatures(spark, base)}
+        except AnalysisException:  # a whole table is gone
+            now = {}
         for name in PUBLISHED:
-            try:
-                read_table(spark, base, name).schema
-                rows.append((f"table:{name}", name in manifest.get("tables", {}), "readable"))
-            except AnalysisException:
-                rows.append((f"table:{name}", False, "unreadable"))
-        now = {r["table_name"]: r.asDict() for r in source_signatures(spark, raw_root, fmt).collect()}
-        then = {s["table_name"]: s for s in manifest.get("sources", [])}
-        for name in RAW_TABLES:
-            a, b = then.get(name), now.get(name)
-            same = a is not None and b is not None and all(a[k] == b[k] for k in ("files", "bytes", "file_hash"))
-            rows.append((f"source:{name}", same, "unchanged" if same else "changed"))
+            whole = _unchanged(then.get(name), now.get(name))
+            rows.append((f"table:{name}", whole, "complete" if whole else "files missing or changed"))
+    then = {s["table_name"]: s for s in (manifest or {}).get("sources", [])}
+    now = {r["table_name"]: r.asDict() for r in source_signatures(spark, raw_root, fmt).collect()}
+    for name in RAW_TABLES:
+        same = _unchanged(then.get(name), now.get(name))
+        rows.append((f"source:{name}", same, "unchanged" if same else "changed" if name in then else "not published"))
     df = spark.createDataFrame(rows, "check string, ok boolean, detail string")
     return df.withColumn("stale", F.lit(not all(ok for _, ok, _ in rows)))
 

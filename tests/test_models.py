@@ -212,3 +212,11 @@ def test_keyed_forecasts_by_category_and_seller(spark, sf0001, key):
     fc_keys = {r.series_key for r in f.forecast.select(fc.KEY).distinct().collect()}
     assert fc_keys == ok
     assert f.forecast.count() == 30 * len(ok)
+
+
+def test_kmeans_never_returns_moving_centres(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"p{i}", *map(float, rng.normal(0, 1, 3))) for i in range(400)]
+    points = spark.createDataFrame(rows, "customer_unique_id string, recency_z double, frequency_z double, monetary_z double")
+    with pytest.raises(RuntimeError, match="still moves"):
+        seg.customer_clusters(points, k=5, max_passes=1, seed_sample=20)

@@ -10,7 +10,7 @@ from marketlens.sources.schemas import RAW_TABLES
 
 def copy_raw(src, dst):
     for name in RAW_TABLES:
-        shutil.copy(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
 
 
 def test_publish_then_fresh_then_stale_after_change(spark, sf0001, tmp_path):
@@ -30,7 +30,7 @@ def test_publish_then_fresh_then_stale_after_change(spark, sf0001, tmp_path):
     orders = spark.read.parquet(str(raw / "shop_orders.parquet"))
     orders.limit(10).write.parquet(str(tmp_path / "cut"))
     for f in (tmp_path / "cut").glob("*.parquet"):
-        shutil.copy(f, raw / "shop_orders.parquet")
+        shutil.copyfile(f, raw / "shop_orders.parquet")
     stale = pub.source_freshness(spark, str(raw), store)
     assert stale.first().stale is True
     assert stale.where("check = 'source:shop_orders'").first().ok is False
@@ -39,6 +39,18 @@ def test_publish_then_fresh_then_stale_after_change(spark, sf0001, tmp_path):
     assert tables["orders_fact"].count() <= 10
 
 
+def test_a_lost_file_makes_the_publication_stale(spark, sf0001, tmp_path):
+    store = tmp_path / "store"
+    rows = {r.table_name: r.row_count for r in pub.publish_marts(spark, sf0001, str(store)).collect()}
+    next(store.glob("publications/*/orders_fact/*/*.parquet")).unlink()
+    fresh = pub.source_freshness(spark, sf0001, str(store))
+    assert fresh.first().stale is True
+    assert fresh.where("check = 'table:orders_fact'").first().ok is False
+    tables, served = pub.load_marts(spark, sf0001, str(store))
+    assert served.first().rebuilt is True
+    assert tables["orders_fact"].count() == rows["orders_fact"]
+
+
 def test_published_tables_equal_the_jobs(spark, sf0001, tmp_path):
     from marketlens.plans.catalog import Marketplace
 
