@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 SIZE = 13
 SHORT = 4
-BATCH_WORDS = 1_000_000
-BUCKET_BYTES = 24_000_000
+BATCH_WORDS = 400_000
+BUCKET_BYTES = 8_000_000
 KEY_BYTES = 7
 
 PATHS = "bucket int, docs binary, marks binary, starts binary, lengths binary, edges binary"
