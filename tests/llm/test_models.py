@@ -1,0 +1,44 @@
+"""Held-out accuracy of the learned operators and recall of the neighbour search."""
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from marketlens.llm import neighbours, queries, toxicity
+
+
+def test_toxicity_on_held_out_documents(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    rows = queries.toxicity_scores(spark, sf001).where("held_out").join(labels, "doc_id").collect()
+    assert np.mean([r.predicted == r.toxic for r in rows]) > 0.9
+    assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_block_bounds_keep_neighbours_exact():
+    random = np.random.default_rng(1)
+    counts = [{int(t): 1 + int(random.integers(3)) for t in random.choice(30, 4, replace=False)} for _ in range(400)]
+    index = toxicity.ExampleIndex([f"t{i}" for i in range(30)], list(range(400)), [i % 3 == 0 for i in range(400)], counts, (1.0, 1.0), 9)
+    rows = np.zeros((400, 30))
+    vectors = [index.vector(c) for c in counts]
+    for i, (t, w) in enumerate(vectors):
+        rows[i, t] = w
+    for t, w in vectors[:40]:
+        cosines = np.sort(rows[:, t] @ w)[::-1][:9]
+        assert np.allclose(index.nearest(t, w)[1], cosines)
+
+
+def test_language_on_held_out_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
+    rows = queries.languages(spark, sf001).where("held_out").join(docs, "doc_id").collect()
+    assert np.mean([r.lang_pred == r.lang for r in rows]) > 0.95
+
+
+def test_neighbours_recall_and_odd_vectors(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(1500, 16))
+    rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
+    odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (None, rows[0][1]), rows[7]]
+    df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=10, shard_rows=600).collect()
+    near = {q: [i for i in np.argsort(-(points @ points[q])) if i != q][:10] for q in range(0, 1500, 20)}
+    assert len(found) == 750
+    assert np.mean([r.vec_id in near[r.query_id] for r in found]) > 0.9
