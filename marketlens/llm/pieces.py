@@ -69,16 +69,21 @@ class PieceEncoder:
             first = self.known.get(word) or made[word if word[0] == "\n" else " " + word]
             self.known[word] = first
             self.known[p] = first + made[stops[p]] if p != word else first
-        return [self._join(t, p, made[p[0]]) for t, p in zip(texts, cut)]
-
-    def _join(self, text: str, pieces: list[str], head: bytes) -> bytes:
+        out = [self._join(t, p, made[p[0]]) for t, p in zip(texts, cut)]
+        whole = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(whole, self.encode_many([texts[i] for i in whole])):
+            out[i] = packed(ids)
+        return out
+
+    def _join(self, text: str, pieces: list[str], head: bytes) -> bytes | None:
+        """Ids of a text from those of its pieces; None if it must be encoded whole."""
         uneven = len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace())
         if not uneven and not any(s in text for s in self.special):
             try:
                 return head + b"".join(map(self.known.__getitem__, pieces[1:]))
             except KeyError:
                 pass
-        return packed(self.encode_many([text])[0])
+        return None
 
 
 def packed(ids: list[int]) -> bytes:

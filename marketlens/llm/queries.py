@@ -98,12 +98,12 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document by byte-pair merges, and the text they decode to, as digests."""
-    coded = _table(spark, root, "documents").select("doc_id", bpe.encode_text(F.col("text"), _tokenizer()).alias("ids"))
+    coded = bpe.encode_and_decode(_table(spark, root, "documents"), _tokenizer())
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(F.col("ids"), _tokenizer()).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

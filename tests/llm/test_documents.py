@@ -120,6 +120,17 @@ def test_bpe_equals_the_library_and_decodes(docs, texts, ids, tokenizer):
     for row in coded.withColumn("back", bpe.decode_ids(F.col("ids"), tokenizer)).collect():
         assert row.ids == ids[row.doc_id]
         assert row.back == (texts[row.doc_id] or "")
+    for row in bpe.encode_and_decode(docs, tokenizer).collect():
+        assert (row.ids, row.decoded) == (ids[row.doc_id], texts[row.doc_id] or "")
+
+
+def test_bpe_of_uneven_texts(tokenizer):
+    # made up for the test: white space of every kind, an added token, words far longer than usual
+    odd = ["", " ", "a", "\n\n a  b", "<|endoftext|>x<|endoftext|>", "don't we'll", "ab" * 3000, "é" * 50 + " " * 40 + "x", "a\x00b\x85c"]
+    library = Tokenizer.from_file(tokenizer)
+    expected = [library.encode(t, add_special_tokens=False).ids for t in odd]
+    assert bpe.BytePairs(tokenizer).encode(odd) == expected
+    assert [np.frombuffer(i, "<u4").tolist() for i in bpe.piece_encoder(tokenizer).encode(odd)] == expected
 
 
 def test_packing_keeps_every_id_once(docs, ids, tokenizer):
