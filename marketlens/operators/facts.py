@@ -27,11 +27,12 @@ def orders_in_window(shop_orders: DataFrame, start=DEFAULT_WINDOW[0], end_exclus
     """Distinct orders purchased in ``[start, end_exclusive)``.
 
     Repeated export rows of an order are exact copies, so one row per
-    ``order_id`` is kept. The window predicate is applied to the bare
-    timestamp column and reaches the scan.
+    ``order_id`` is kept. The purchase time is part of the key, which lets
+    Spark move the narrower date range of a report below this step and into
+    the scan, as it does with the window itself.
     """
     return shop_orders.where(in_window("order_purchase_timestamp", start, end_exclusive)).dropDuplicates(
-        ["order_id"]
+        ["order_id", "order_purchase_timestamp"]
     )
 
 
@@ -295,6 +296,17 @@ ORDER_CONTEXT = [
 ]
 
 
+def sold_lines(order_lines: DataFrame, orders_fact_df: DataFrame) -> DataFrame:
+    """Item lines of the orders in ``orders_fact`` with line totals and order context."""
+    return line_totals(order_lines.join(orders_fact_df.select("order_id", *ORDER_CONTEXT), "order_id", "inner"))
+
+
+def with_seller_location(df: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Adds the seller's city and state, NULL for unknown sellers."""
+    sellers = merchants.dropDuplicates(["seller_id"]).select("seller_id", "seller_city", "seller_state")
+    return df.join(sellers, "seller_id", "left")
+
+
 def order_items_fact(
     order_lines: DataFrame, orders_fact_df: DataFrame, product_dim: DataFrame, merchants: DataFrame
 ) -> DataFrame:
@@ -304,17 +316,11 @@ def order_items_fact(
     product's categories (``not_defined`` / ``Not Defined`` for unknown
     products) and the seller's city and state.
     """
-    context = orders_fact_df.select("order_id", *ORDER_CONTEXT)
     products = product_dim.dropDuplicates(["product_id"]).select(
         "product_id", "product_category_name", "category_display"
     )
-    sellers = merchants.dropDuplicates(["seller_id"]).select("seller_id", "seller_city", "seller_state")
-    f = (
-        order_lines.join(context, "order_id", "inner")
-        .join(products, "product_id", "left")
-        .join(sellers, "seller_id", "left")
-    )
-    return line_totals(f).select(
+    f = with_seller_location(sold_lines(order_lines, orders_fact_df).join(products, "product_id", "left"), merchants)
+    return f.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "line_total",
         *ORDER_CONTEXT,
         F.coalesce("product_category_name", F.lit(NOT_DEFINED)).alias("product_category_name"),
@@ -336,24 +342,32 @@ def payments_fact(order_payments: DataFrame, orders_fact_df: DataFrame) -> DataF
     )
 
 
-def seller_orders_fact(order_items: DataFrame) -> DataFrame:
-    """One row per (order, seller): the seller's share of the order.
+SELLER_SHARE = ["order_id", "seller_id", "seller_revenue", "seller_item_count", "seller_product_count"]
+SELLER_ORDER_CONTEXT = [
+    "order_purchase_timestamp", "order_status", "review_score", "delivery_days", "is_on_time", "customer_state",
+    "month_year",
+]
+
+
+def seller_orders(order_lines: DataFrame, orders_fact_df: DataFrame) -> DataFrame:
+    """One row per (order, seller): the seller's share of the order, without the seller's location.
 
-    Lines are aggregated on the pair. The order-level columns and the seller's
-    location are constant per pair, so they ride along as grouping keys of the
-    same aggregate instead of a second join.
+    Lines meet by order, never by seller, so a seller with a large share of
+    all lines is spread over every task.
     """
-    carried = [
-        "seller_city", "seller_state", "order_purchase_timestamp", "order_status", "review_score",
-        "delivery_days", "is_on_time", "customer_state", "month_year",
-    ]
-    agg = order_items.groupBy("order_id", "seller_id", *carried).agg(
+    share = line_totals(order_lines).groupBy("order_id", "seller_id").agg(
         F.sum("line_total").alias("seller_revenue"),
         F.count(F.lit(1)).alias("seller_item_count"),
         F.size(F.collect_set("product_id")).cast("bigint").alias("seller_product_count"),
     )
-    return agg.select(
-        "order_id", "seller_id", "seller_revenue", "seller_item_count", "seller_product_count", *carried
+    context = orders_fact_df.select("order_id", *SELLER_ORDER_CONTEXT)
+    return share.join(context, "order_id", "inner").select(*SELLER_SHARE, *SELLER_ORDER_CONTEXT)
+
+
+def seller_orders_fact(seller_orders_df: DataFrame, merchants: DataFrame) -> DataFrame:
+    """``seller_orders`` with the seller's city and state."""
+    return with_seller_location(seller_orders_df, merchants).select(
+        *SELLER_SHARE, "seller_city", "seller_state", *SELLER_ORDER_CONTEXT
     )
 
 

@@ -15,15 +15,36 @@ from marketlens.functions import rank_top
 from marketlens.operators.facts import NOT_DEFINED_DISPLAY
 
 
-def product_stats(order_items_fact: DataFrame) -> DataFrame:
-    """Per product: category, mean price, mean rating (0 if none), distinct orders, last purchase."""
-    return order_items_fact.groupBy("product_id").agg(
-        F.coalesce(F.max("category_display"), F.lit(NOT_DEFINED_DISPLAY)).alias("category_display"),
-        (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
-        F.coalesce(F.avg("review_score"), F.lit(0.0)).alias("avg_rating"),
-        F.countDistinct("order_id").alias("total_sales"),
-        F.max("order_purchase_timestamp").alias("last_purchase"),
+def product_stats(sold_lines: DataFrame, product_dim: DataFrame | None = None) -> DataFrame:
+    """Per product: category, mean price, mean rating (0 if none), distinct orders, last purchase.
+
+    Lines are first summed per order and product, which also counts distinct
+    orders, and a product that many orders hold is combined before it is
+    shuffled. With ``product_dim`` the category is looked up for the finished
+    row of each product; otherwise the lines must hold it, as the stored
+    ``order_items_fact`` does.
+    """
+    held = [F.max("category_display").alias("category_display")] if product_dim is None else []
+    per_order = sold_lines.groupBy("order_id", "product_id").agg(
+        F.sum("price").alias("price"),
+        F.count("price").alias("prices"),
+        F.sum("review_score").alias("score"),
+        F.count("review_score").alias("scores"),
+        F.max("order_purchase_timestamp").alias("purchase"),
+        *held,
+    )
+    stats = per_order.groupBy("product_id").agg(
+        (F.sum("price").cast("double") / F.sum("prices")).alias("avg_price"),
+        F.coalesce(F.try_divide(F.sum("score"), F.sum("scores")), F.lit(0.0)).alias("avg_rating"),
+        F.count("order_id").alias("total_sales"),
+        F.max("purchase").alias("last_purchase"),
+        *held,
     )
+    if product_dim is not None:
+        names = product_dim.dropDuplicates(["product_id"]).select("product_id", "category_display")
+        stats = stats.join(names, "product_id", "left")
+    category = F.coalesce("category_display", F.lit(NOT_DEFINED_DISPLAY)).alias("category_display")
+    return stats.select("product_id", category, "avg_price", "avg_rating", "total_sales", "last_purchase")
 
 
 def _scaled(col: str, lo: Column, hi: Column) -> Column:
@@ -67,12 +88,17 @@ def category_recommendations(
     )
 
 
-def trending_products(order_items_fact: DataFrame, days: int = 90, top_n: int = 5) -> DataFrame:
-    """Products with the most distinct orders since ``days`` before the latest purchase."""
-    latest = order_items_fact.agg(F.max("order_purchase_timestamp")).scalar()
+def trending_products(
+    sold_lines: DataFrame, days: int = 90, top_n: int = 5, product_dim: DataFrame | None = None
+) -> DataFrame:
+    """Products with the most distinct orders since ``days`` before the latest purchase.
+
+    ``product_dim`` is used as in ``product_stats``.
+    """
+    latest = sold_lines.agg(F.max("order_purchase_timestamp")).scalar()
     cutoff = latest - F.make_dt_interval(F.lit(int(days)))
-    recent = order_items_fact.where(F.col("order_purchase_timestamp") >= cutoff)
-    stats = product_stats(recent)
+    recent = sold_lines.where(F.col("order_purchase_timestamp") >= cutoff)
+    stats = product_stats(recent, product_dim)
     lo = stats.agg(F.min("total_sales").cast("double")).scalar()
     hi = stats.agg(F.max("total_sales").cast("double")).scalar()
     top = rank_top(stats, [F.desc("total_sales"), F.asc("product_id")], top_n)

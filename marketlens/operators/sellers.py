@@ -11,29 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import hash_sample, in_date_range, rank_top
+from marketlens.operators.facts import with_seller_location
 from marketlens.operators.sales import DEFAULT_RANGE
 
 ELLIPSIS = "…"
 
 
-def seller_scorecard(seller_orders_fact: DataFrame, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1]) -> DataFrame:
+def seller_scorecard(
+    seller_orders: DataFrame, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1], merchants: DataFrame | None = None
+) -> DataFrame:
     """Per seller in range: revenue, orders, rating, delivery days, on-time rate, location.
 
-    The fact has one row per (order, seller), so counting rows counts the
-    seller's distinct orders.
+    The input has one row per (order, seller), so counting rows counts the
+    seller's distinct orders. With ``merchants`` the location is looked up for
+    the finished row of each seller; otherwise the input must hold it, as the
+    stored ``seller_orders_fact`` does.
     """
-    f = seller_orders_fact.where(
+    f = seller_orders.where(
         in_date_range("order_purchase_timestamp", start, end) & F.col("seller_id").isNotNull()
     )
-    return f.groupBy("seller_id").agg(
+    place = ["seller_state", "seller_city"]
+    scores = f.groupBy("seller_id").agg(
         F.sum("seller_revenue").alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
         F.avg("review_score").alias("avg_rating"),
         F.avg("delivery_days").alias("avg_delivery"),
         F.avg(F.col("is_on_time").cast("double")).alias("on_time_rate"),
-        F.max("seller_state").alias("seller_state"),
-        F.max("seller_city").alias("seller_city"),
+        *[F.max(c).alias(c) for c in place if merchants is None],
     )
+    if merchants is None:
+        return scores
+    return with_seller_location(scores, merchants).select(*scores.columns, *place)
 
 
 def seller_kpis(scorecard: DataFrame) -> DataFrame:

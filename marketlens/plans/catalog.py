@@ -99,9 +99,17 @@ class Marketplace:
     def payments_fact(self) -> DataFrame:
         return fx.payments_fact(self.sources["order_payments"], self.orders_fact)
 
+    @cached_property
+    def sold_lines(self) -> DataFrame:
+        return fx.sold_lines(self.sources["order_lines"], self.orders_fact)
+
+    @cached_property
+    def seller_orders(self) -> DataFrame:
+        return fx.seller_orders(self.lines, self.orders_fact)
+
     @cached_property
     def seller_orders_fact(self) -> DataFrame:
-        return fx.seller_orders_fact(self.order_items_fact)
+        return fx.seller_orders_fact(self.seller_orders, self.sources["merchants"])
 
 
 class PublishedFacts:

@@ -238,7 +238,8 @@ def state_delivery_trend(spark, root):
 # ---------------------------------------------------------------- sellers
 
 def _scorecard(spark, root) -> DataFrame:
-    return se.seller_scorecard(_m(spark, root).seller_orders_fact)
+    m = _m(spark, root)
+    return se.seller_scorecard(m.seller_orders, START, END, m.sources["merchants"])
 
 
 def seller_scorecard(spark, root):
@@ -303,7 +304,8 @@ def cohort_detail(spark, root):
 # ---------------------------------------------------------------- recommendations
 
 def product_stats(spark, root):
-    return rec.product_stats(_m(spark, root).order_items_fact)
+    m = _m(spark, root)
+    return rec.product_stats(m.sold_lines, m.product_dimension)
 
 
 def category_recommendations(spark, root, category=None):
@@ -311,15 +313,16 @@ def category_recommendations(spark, root, category=None):
     if category is None:
         first = sa.category_list(m.order_items_fact).where(F.col("rank") == 1).select("category_display")
         category = first.scalar()
-    return rec.category_recommendations(rec.product_stats(m.order_items_fact), category)
+    return rec.category_recommendations(rec.product_stats(m.sold_lines, m.product_dimension), category)
 
 
 def category_recommendations_all(spark, root):
-    return rec.category_recommendations_all(rec.product_stats(_m(spark, root).order_items_fact))
+    return rec.category_recommendations_all(product_stats(spark, root))
 
 
 def trending_products(spark, root):
-    return rec.trending_products(_m(spark, root).order_items_fact)
+    m = _m(spark, root)
+    return rec.trending_products(m.sold_lines, product_dim=m.product_dimension)
 
 
 # ---------------------------------------------------------------- segmentation

@@ -12,8 +12,9 @@ import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from marketlens.sources.schemas import ORDERED_BY_POSITION, SCHEMAS
 
@@ -61,13 +62,13 @@ def read_csv_source(
 ) -> DataFrame:
     """Read one headed CSV export and conform it to its schema.
 
-    Columns are matched by header name, values are converted with ``try_cast``
-    (an unparsable value becomes NULL rather than failing the job) and the
-    strings in ``null_values`` are read as NULL. Review comments hold quoted
-    line breaks, so reviews are parsed with ``multiLine``; that reads each file
-    in one task, which is why it is limited to that table. Tables whose
-    export carries no position column get ``source_order`` from the read
-    order.
+    Columns are matched by header name and the strings in ``null_values`` are
+    read as NULL. A value that does not fit its column's type fails the job
+    with the table, column and value named, so no amount is lost silently.
+    Review comments hold quoted line breaks, so reviews are parsed with
+    ``multiLine``; that reads each file in one task, which is why it is limited
+    to that table. Tables whose export carries no position column get
+    ``source_order`` from file names and the places of rows in their files.
     """
     reader = spark.read.option("header", True).option("escape", '"')
     if name == "order_reviews":
@@ -76,18 +77,47 @@ def read_csv_source(
         raw = reader.csv(path)
     except AnalysisException as exc:
         raise SourceError(f"table {name} is missing or unreadable at {path}") from exc
+    if name in ORDERED_BY_POSITION and "source_order" not in raw.columns:
+        raw = _with_export_order(raw)
     nulls = list(null_values)
     if nulls:
         raw = raw.select(
             *[F.when(F.col(c).isin(nulls), F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns]
         )
-    if name in ORDERED_BY_POSITION and "source_order" not in raw.columns:
-        raw = raw.withColumn("source_order", F.monotonically_increasing_id())
     schema = SCHEMAS[name]
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise SourceError(f"table {name} at {path} lacks column(s) {', '.join(missing)}")
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_parsed(name, f).alias(f.name) for f in schema.fields])
+
+
+def _parsed(table: str, field: StructField) -> Column:
+    value = F.col(field.name)
+    parsed = value.try_cast(field.dataType)
+    kind = field.dataType.simpleString()
+    problem = F.concat(F.lit(f"table {table}, column {field.name}: not a {kind}: "), value.cast("string"))
+    return F.when(value.isNull() | parsed.isNotNull(), parsed).otherwise(F.raise_error(problem))
+
+
+def _with_export_order(rows: DataFrame) -> DataFrame:
+    """Adds ``source_order``: by file name, then by place in the file.
+
+    A task reads its part of a file from front to back and a part has fewer
+    rows than bytes. So the byte at which a part begins, plus the number of the
+    row within its task, grows along the file.
+    """
+    paths = list(enumerate(sorted(rows.inputFiles())))
+    # one short row per file of the export, all listed here already
+    files = F.broadcast(rows.sparkSession.createDataFrame(paths, "_file long, _path string"))
+    placed = rows.withColumns(
+        {
+            "_path": F.input_file_name(),
+            "_begin": F.col("_metadata.file_block_start"),
+            "_row": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1),
+        }
+    )
+    order = F.shiftleft("_file", 44) + F.col("_begin") + F.col("_row")
+    return placed.join(files, "_path", "left").withColumn("source_order", order).select(*rows.columns, "source_order")
 
 
 class Sources(Mapping[str, DataFrame]):
