@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from marketlens.operators import sales
 from marketlens.plans import jobs
+from marketlens.plans.catalog import Marketplace
 
 LAZY_JOBS = [
     "zip_geolocation", "product_dimension", "order_item_rollup", "order_payment_rollup", "order_review_rollup",
@@ -48,3 +50,24 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = plan_text(jobs.payment_mix(spark, sf0001))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "payment_type" in line]
     assert schemas and all("payment_installments" not in s for s in schemas)
+
+
+def test_one_day_report_reads_one_day(spark, sf0001):
+    plan = plan_text(sales.sales_kpis(Marketplace.open(spark, sf0001).orders_fact, "2018-03-01", "2018-03-01"))
+    scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("2018-03-01T00:00" in s and "2018-03-02T00:00" in s for s in scans)
+
+
+@pytest.mark.parametrize(("name", "key"), [("seller_scorecard", "seller_id"), ("product_stats", "product_id")])
+def test_hot_keys_are_combined_before_they_are_shuffled(spark, sf0001, name, key):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            getattr(jobs, name)(spark, sf0001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = out.getvalue().splitlines()
+    below = [b for a, b in zip(lines, lines[1:]) if f"Exchange hashpartitioning({key}#" in a]
+    assert below and all("Aggregate(key" in b for b in below), below
