@@ -105,6 +105,20 @@ def most_ordered_categories(
     )
 
 
+def category_review_trend(order_category_reviews: DataFrame, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1]) -> DataFrame:
+    """Mean score, orders and scored orders per category and purchase month in range.
+
+    Shows categories whose satisfaction is falling. The input has one row per
+    (order, category), so an order counts once in each of its categories.
+    """
+    rows = order_categories_in_range(order_category_reviews, start, end)
+    return rows.groupBy("category_display", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
+        F.avg("review_score").alias("avg_review_score"),
+        F.count("order_id").alias("reviewed_orders"),
+        F.count("review_score").alias("scored_orders"),
+    )
+
+
 def _box_from_quartiles(counts: DataFrame, quartiles: DataFrame, categories: DataFrame) -> DataFrame:
     """Whiskers and outliers that follow from given quartiles.
 

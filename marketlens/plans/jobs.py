@@ -195,6 +195,10 @@ def most_ordered_categories(spark, root):
     return rv.most_ordered_categories(_order_categories(_m(spark, root)))
 
 
+def category_review_trend(spark, root):
+    return rv.category_review_trend(_order_categories(_m(spark, root)))
+
+
 def review_box_stats(spark, root):
     return rv.review_box_stats(_order_categories(_m(spark, root)))
 

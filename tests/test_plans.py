@@ -21,7 +21,7 @@ LAZY_JOBS = [
     "product_stats", "category_recommendations_all", "trending_products", "rfm_features",
     "daily_revenue_series", "smoothed_revenue", "seasonal_features", "holdout_split", "dataset_digest",
     "formatted_report", "question_routing", "executive_summaries", "category_period_over_period",
-    "state_delivery_trend",
+    "state_delivery_trend", "category_review_trend",
 ]
 
 
