@@ -1,20 +1,22 @@
 """Toxicity of documents by their nearest labelled examples.
 
-The vocabulary is learned: words and word beginnings that toxic examples use
-clearly more often than clean ones. Texts become TF-IDF vectors over it, and
-the examples with the highest cosine vote on a new text. An inverted index
-keeps, for every term and block of examples, the largest weight; blocks whose
-bound cannot reach the current nearest are skipped, so the neighbours are
-exact. Votes are weighted by nearness and by how common each class really is,
-and drawn towards the rate among examples that say as little as the text does.
+Examples and texts become TF-IDF vectors over all words and word beginnings
+that occur in the examples. Terms that one class uses more often than the other
+weigh more, by the chi-square statistic of term and class, but none is left out,
+so a text close to an example finds it whatever its words are. The examples
+with the highest cosine vote on a new text. The largest weight of every common
+term in a block of examples bounds the cosines there; blocks that cannot reach
+the current nearest are skipped, so the neighbours are exact. Votes are weighted
+by nearness and by how common each class really is, and drawn towards the rate
+of toxic labels.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,101 +28,171 @@ from marketlens.sources.store import reliable_checkpoint
 WORD = re.compile(r"[^\W\d_]+")
 HEADS = (3, 4, 5)
 BLOCK = 64
+COMMON = 2048
+BATCH = 128
 
 
-def terms_of(words: list[str]) -> Counter:
-    """Counts of words (ending in a full stop) and of their beginnings; what occurs again counts under ``+`` too."""
-    counts: Counter = Counter()
-    for word, n in Counter(words).items():
-        counts[word + "."] += n
-        for k in HEADS:
-            if len(word) > k:
-                counts[word[:k]] += n
-    return counts + Counter({term + "+": n - 1 for term, n in counts.items() if n > 1})
-
-
-def without_variants(terms: list[str]) -> list[str]:
-    """Terms in their order, without those that begin like an earlier one or are the beginning of one."""
-    kept: list[str] = []
-    for term in terms:
-        again, stem = term.endswith("+"), term.rstrip("+").rstrip(".")
-        rivals = (k.rstrip("+").rstrip(".") for k in kept if k.endswith("+") == again)
-        if not any(stem.startswith(r) or r.startswith(stem) for r in rivals):
-            kept.append(term)
-    return kept
+def terms_of(text: str | None) -> list[str]:
+    """The words of a text (ending in a full stop) and their beginnings, as often as they occur."""
+    words = WORD.findall((text or "").lower())
+    terms = [w + "." for w in words]
+    for k in HEADS:
+        words = [w for w in words if len(w) > k]
+        terms += [w[:k] for w in words]
+    return terms
 
 
 class ExampleIndex:
-    """Block-max inverted index over the TF-IDF vectors of labelled examples."""
+    """Block-max inverted index over the TF-IDF vectors of labelled examples.
 
-    def __init__(self, terms: list[str], ids: list[int], toxic: list[bool], counts: list[dict[int, int]], weights: tuple[float, float], k: int):
-        self.terms = {t: i for i, t in enumerate(terms)}
-        self.heads = {t.rstrip("+").rstrip(".")[:3] for t in terms}
+    ``counts`` has the term counts of every example. The postings of the most
+    common terms are stored as full rows, those of the others as lists.
+    """
+
+    def __init__(self, terms: list[str], ids: list[int], toxic: list[bool], counts: Iterable[dict[int, int]], weights: tuple[float, float], k: int):
         self.k = k
-        seen = np.bincount([t for c in counts for t in c], minlength=len(terms))
-        self.idf = np.log((len(counts) + 1) / (seen + 1)) + 1
-        vectors = [self.vector(c) for c in counts]
-        class_weight = np.where(toxic, weights[1], weights[0])
-        silent = np.array([not len(t) for t, _ in vectors], dtype=bool)
-        votes = class_weight * np.array(toxic, dtype=float)
+        self.words = {t[:-1]: i for i, t in enumerate(terms) if t.endswith(".")}
+        # a beginning leads to itself and to its own beginnings, so a word needs one look-up for all of them
+        places = {t: i for i, t in enumerate(terms) if not t.endswith(".")}
+        self.heads = {t: i for i, t in enumerate(places)}
+        self.chains = np.array([[places.get(t[:k], -1) if k <= len(t) else -1 for k in HEADS] for t in places], dtype=np.int32).reshape(-1, len(HEADS))
+        found = [(np.fromiter(c.keys(), np.int32, len(c)), np.fromiter(c.values(), np.int32, len(c))) for c in counts]
+        example = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
+        term, count = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int32)]) for i in (0, 1))
+        del found
+        labels = np.array(toxic, dtype=bool)
+        length = np.bincount(term, minlength=len(terms))
+        in_toxic = np.bincount(term[labels[example]], minlength=len(terms))
+        self.term_weight = self._term_weights(length - in_toxic, in_toxic, int((~labels).sum()), int(labels.sum()))
+        weight = ((1 + np.log(count)) * self.term_weight[term]).astype(np.float32)
+        weight /= np.sqrt(np.bincount(example, weight**2, len(labels)))[example]
+        class_weight = np.where(labels, weights[1], weights[0])
+        votes = class_weight * labels
+        silent = np.bincount(example, minlength=len(labels)) == 0
         self.silent_rate = float((votes[silent].sum() + votes.sum() / max(1, len(votes))) / (class_weight[silent].sum() + class_weight.mean())) if len(votes) else 0.0
         # examples with the same leading term share blocks, which keeps the bounds tight
-        lead = [int(t[np.argmax(w)]) if len(t) else -1 for t, w in vectors]
-        order = [i for i in np.argsort(lead, kind="stable") if lead[i] >= 0]
-        self.ids = np.array([ids[i] for i in order], dtype=np.int64)
-        self.toxic = np.array([toxic[i] for i in order], dtype=float)
-        self.weight = class_weight[order] if order else np.zeros(0)
+        most = np.zeros(len(labels), dtype=np.float32)
+        np.maximum.at(most, example, weight)
+        leading = np.flatnonzero(weight == most[example])
+        lead = np.full(len(labels), -1)
+        lead[example[leading]] = term[leading]
+        order = np.argsort(lead, kind="stable")[silent.sum() :]
+        self.ids = np.array(ids, dtype=np.int64)[order]
+        self.toxic = labels[order].astype(float)
+        self.weight = class_weight[order]
         self.blocks = -(-len(order) // BLOCK)
-        self.most = np.zeros((len(terms), self.blocks))
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for place, i in enumerate(order):
-            for t, w in zip(*vectors[i]):
-                postings.setdefault((int(t), place // BLOCK), []).append((place % BLOCK, w))
-                self.most[t, place // BLOCK] = max(self.most[t, place // BLOCK], w)
-        self.postings = {k: (np.array([p for p, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
+        place = np.zeros(len(labels), dtype=np.int32)
+        place[order] = np.arange(len(order))
+        by_term = np.argsort(term, kind="stable")
+        self.length = length
+        self.places, self.weights = place[example[by_term]], weight[by_term]
+
+    @staticmethod
+    def _term_weights(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int) -> np.ndarray:
+        """IDF times the root of one plus the chi-square statistic of term and class."""
+        n, both = n_clean + n_toxic, clean + toxic
+        idf = np.log((n + 1) / (both + 1)) + 1
+        if not n_clean or not n_toxic:
+            return idf
+        share = both / n
+        spread = np.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_toxic))
+        z = (toxic / n_toxic - clean / n_clean) / np.maximum(spread, 1e-9)
+        return idf * np.sqrt(1 + z * z)
+
+    @cached_property
+    def postings(self) -> tuple[np.ndarray, ...]:
+        """Row of each common term, the full rows by block and their largest weights; start, length, places and weights of the other terms' lists.
+
+        Made where the index is used, so that it travels without them.
+        """
+        first = np.cumsum(self.length) - self.length
+        common = np.argsort(-self.length, kind="stable")[:COMMON]
+        row = np.full(len(self.length), -1, dtype=np.int32)
+        row[common] = np.arange(len(common))
+        full = np.zeros((self.blocks, len(common), BLOCK), dtype=np.float32)
+        for i, t in enumerate(common):
+            of = slice(first[t], first[t] + self.length[t])
+            full[self.places[of] // BLOCK, i, self.places[of] % BLOCK] = self.weights[of]
+        return row, full, full.max(axis=2).T.copy(), first, np.where(row < 0, self.length, 0), self.places.astype(np.int64), self.weights.astype(float)
+
+    def _unit(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        w = (1 + np.log(counts)) * self.term_weight[terms]
+        return terms, w / np.linalg.norm(w) if len(w) else w
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and TF-IDF weights of unit length."""
         t = np.array(sorted(counts), dtype=np.int64)
-        w = (1 + np.log([counts[i] for i in t])) * self.idf[t] if len(t) else np.zeros(0)
-        return t, w / np.linalg.norm(w) if len(t) else w
-
-    def read(self, text: str | None) -> dict[int, int]:
-        """Counts of the known terms of a text."""
-        words = [w for w in WORD.findall((text or "").lower()) if w[:3] in self.heads]
-        return {self.terms[t]: n for t, n in terms_of(words).items() if t in self.terms}
+        return self._unit(t, np.array([counts[i] for i in t.tolist()], dtype=np.int64))
+
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The vector of a text over the terms that examples have."""
+        words = WORD.findall((text or "").lower())
+        known = [i for i in map(self.words.get, words) if i is not None]
+        heads = [w[: HEADS[-1]] if len(w) > HEADS[-1] else w[:-1] for w in words if len(w) > HEADS[0]]
+        chains = []
+        while heads:
+            chains += [self.heads[h] for h in heads if h in self.heads]
+            heads = [h[:-1] for h in heads if h not in self.heads and len(h) > HEADS[0]]
+        terms = np.sort(np.concatenate([np.array(known, dtype=np.int32), self.chains[np.array(chains, dtype=np.int32)].ravel()]))
+        terms = terms[np.searchsorted(terms, 0) :]
+        first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])) if len(terms) else np.zeros(0, dtype=np.int64)
+        return self._unit(terms[first], np.diff(np.append(first, len(terms))))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples, nearest first."""
-        bounds = weights @ self.most[terms]
-        places, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or (len(places) == self.k and bounds[b] <= cosines[-1]):
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(terms.tolist(), weights.tolist()):
-                if found := self.postings.get((t, int(b))):
-                    scores[found[0]] += w * found[1]
-            hit = np.flatnonzero(scores)
-            places, cosines = np.append(places, b * BLOCK + hit), np.append(cosines, scores[hit])
-            best = np.lexsort((places, -cosines))[: self.k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Chance that a text is toxic, and the examples that say so."""
-        terms, weights = self.vector(self.read(text))
-        if not len(terms) or not self.blocks:
-            return self.silent_rate, []
-        places, cosines = self.nearest(terms, weights)
-        votes = self.weight[places] / (1.05 - np.minimum(cosines, 1.0))
-        doubt = float(np.mean(self.weight))
-        score = (votes @ self.toxic[places] + doubt * self.silent_rate) / (votes.sum() + doubt)
-        return float(score), self.ids[places[:5]].tolist()
+        return self.nearest_of([(terms, weights)])[0]
+
+    def nearest_of(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for several vectors, which share the reading of a block."""
+        rows, full, most, first, lengths, places_of, weights_of = self.postings
+        common = np.zeros((len(vectors), len(most)), dtype=np.float32)
+        rest = np.zeros((len(vectors), self.blocks * BLOCK), dtype=np.float32)
+        for i, (t, w) in enumerate(vectors):
+            row = rows[t]
+            common[i, row[row >= 0]] = w[row >= 0]
+            length = lengths[t]
+            at = np.repeat(first[t] - np.cumsum(length) + length, length)
+            at += np.arange(len(at))
+            rest[i] = np.bincount(places_of[at], weights_of[at] * np.repeat(w, length), rest.shape[1])
+        rest = rest.reshape(len(vectors), self.blocks, BLOCK)
+        # the margin covers what rounding takes from a bound
+        bounds = common @ most + rest.max(axis=2) + 1e-5
+        cosines = np.zeros_like(rest)
+        least = np.zeros(len(vectors), dtype=np.float32)
+        order, done = np.argsort(-bounds.sum(axis=0), kind="stable"), 0
+        while done < self.blocks:
+            for b in order[done : 2 * done + 4]:
+                open_ = np.flatnonzero(bounds[:, b] > least)
+                if len(open_):
+                    cosines[open_, b] = np.round(common[open_] @ full[b] + rest[open_, b], 6)
+            done = 2 * done + 4
+            if self.k < self.blocks * BLOCK:
+                least = np.partition(cosines.reshape(len(vectors), -1), -self.k, axis=1)[:, -self.k]
+        out = []
+        for found, limit in zip(cosines.reshape(len(vectors), -1), least):
+            places = np.flatnonzero((found >= limit) & (found > 0))
+            places = places[np.lexsort((places, -found[places]))[: self.k]]
+            out.append((places, found[places].astype(float)))
+        return out
+
+    def scores(self, texts: list[str | None]) -> list[tuple[float, list[int]]]:
+        """Chance that each text is toxic, and the examples that say so."""
+        out = []
+        for i in range(0, len(texts), BATCH):
+            vectors = [self.read(t) for t in texts[i : i + BATCH]]
+            if not self.blocks:
+                out += [(self.silent_rate, [])] * len(vectors)
+                continue
+            doubt = float(np.mean(self.weight))
+            for places, cosines in self.nearest_of(vectors):
+                votes = self.weight[places] / (1.05 - np.minimum(cosines, 1.0))
+                score = (votes @ self.toxic[places] + doubt * self.silent_rate) / (votes.sum() + doubt)
+                out.append((float(score), self.ids[places[:5]].tolist()))
+        return out
 
 
 def fit_examples(
-    docs: DataFrame, labels: DataFrame, per_class: int = 3000, vocabulary: int = 600, least_z: float = 5.0, k: int = 15
+    docs: DataFrame, labels: DataFrame, per_class: int = 3000, k: int = 15
 ) -> ExampleIndex:
     """Fits an index on at most ``per_class`` toxic and as many clean examples, chosen by a hash of their ids.
 
@@ -136,51 +208,33 @@ def fit_examples(
     taken = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic, clean = taken.get(True, 0), taken.get(False, 0)
 
-    def term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = {False: Counter(), True: Counter()}
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for text, label in zip(frame["text"], frame["toxic"]):
-                found[bool(label)].update(terms_of(WORD.findall((text or "").lower())).keys())
-        terms = list(found[True])
-        yield pd.DataFrame({"term": terms, "toxic": [found[True][t] for t in terms], "clean": 0})
-        terms = list(found[False])
-        yield pd.DataFrame({"term": terms, "toxic": 0, "clean": [found[False][t] for t in terms]})
-
-    terms: list[str] = []
-    if toxic and clean:
-        share = (F.col("t") + F.col("c")) / (toxic + clean)
-        spread = F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
-        z = (F.col("t") / toxic - F.col("c") / clean) / F.greatest(spread, F.lit(1e-9))
-        counted = examples.mapInPandas(term_counts, "term string, toxic long, clean long").groupBy("term")
-        counted = counted.agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
-        ranked = counted.where(z >= least_z).orderBy(z.desc(), F.length("term").desc(), "term").limit(vocabulary)
-        terms = without_variants([r.term for r in ranked.collect()])
-
-    places = {t: i for i, t in enumerate(terms)}
+            found = [Counter(terms_of(text)) for text in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [" ".join(c) for c in found], "counts": [np.fromiter(c.values(), "<i4", len(c)).tobytes() for c in found]})
 
-    def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            read = [
-                {places[t]: n for t, n in terms_of(WORD.findall((x or "").lower())).items() if t in places} for x in frame["text"]
-            ]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [list(r) for r in read], "counts": [list(r.values()) for r in read]})
-
-    rows = examples.mapInPandas(vectors, "doc_id long, toxic boolean, terms array<int>, counts array<int>").orderBy("doc_id").collect()
+    rows = examples.mapInPandas(counted, "doc_id long, toxic boolean, terms string, counts binary").orderBy("doc_id").collect()
+    places: dict[str, int] = {}
+    if toxic and clean:
+        for r in rows:
+            for term in r.terms.split():
+                places.setdefault(term, len(places))
+    counts = ({places[t]: n for t, n in zip(r.terms.split(), np.frombuffer(r.counts, "<i4").tolist()) if t in places} for r in rows)
     weights = (sizes.get(False, 0) / max(1, clean), sizes.get(True, 0) / max(1, toxic))
-    return ExampleIndex(terms, [r.doc_id for r in rows], [r.toxic for r in rows], [dict(zip(r.terms, r.counts)) for r in rows], weights, k)
+    return ExampleIndex(list(places), [r.doc_id for r in rows], [r.toxic for r in rows], counts, weights, k)
 
 
 def toxicity(text: Column, index: ExampleIndex) -> Column:
     """``score`` (0 to 1) and ``evidence`` (doc_ids of the nearest examples) of a whole text.
 
-    Null and empty texts, and texts without a known term, get the rate of
-    toxic examples among those without one.
+    Null and empty texts, and texts that share no term with any example, get
+    the rate of toxic examples among those without a term.
     """
     shared = index
 
     @F.pandas_udf("score double, evidence array<long>")
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([shared.score(t) for t in batch], columns=["score", "evidence"])
+            yield pd.DataFrame(shared.scores(batch.tolist()), columns=["score", "evidence"])
 
     return judge(text)

@@ -26,6 +26,23 @@ def test_block_bounds_keep_neighbours_exact():
         assert np.allclose(index.nearest(t, w)[1], cosines)
 
 
+def test_toxicity_of_rare_insults_and_copies(spark):
+    # made-up texts: one insult is common, another begins like it, and one toxic example has no common insult at all
+    words = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("nt", "rv", "lk")]
+    r = np.random.default_rng(5)
+    noise = [" ".join(r.choice(words, 12)) for _ in range(402)]
+    texts = [f"{t} shit" if i < 150 else f"{t} shitty" if i < 153 else t for i, t in enumerate(noise)]
+    texts[153] = "quietly odious vermin everywhere"
+    texts += [f"{noise[400]} shitty", texts[153], noise[401], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index = toxicity.fit_examples(docs, spark.createDataFrame([(i, int(i < 154)) for i in range(400)], "doc_id long, toxic int"))
+    scored = docs.where("doc_id >= 402").select("doc_id", toxicity.toxicity(F.col("text"), index).alias("t"))
+    insult, copy, clean, nothing = (row.t for row in scored.orderBy("doc_id").collect())
+    assert insult.score > 0.7 and clean.score < 0.3
+    assert copy.evidence[0] == 153 and copy.score > 0.7
+    assert nothing.evidence == [] and 0 < nothing.score < 1
+
+
 def test_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = queries.languages(spark, sf001).where("held_out").join(docs, "doc_id").collect()
