@@ -9,6 +9,9 @@ sequences in them) form a path, and paths are dealt to buckets by minimizer.
 So a path that repeats meets its copies in one bucket, where its edges are
 compared and consecutive repeated ones compact into one span. A join by
 document then brings the spans back to the texts and glues them together.
+Minimizers are counted first: the windows of crowded ones, such as a short line
+that many documents have among different words, are dealt by their own hash, so
+equal windows still meet but no bucket gets all of them.
 Edges that repeat within a batch of documents are settled on the spot and never
 shuffled, so a passage in a third of all documents costs no task more than
 others.
@@ -30,6 +33,8 @@ SHORT = 4
 BATCH_WORDS = 400_000
 BUCKET_BYTES = 8_000_000
 KEY_BYTES = 7
+SLOTS = 64
+CROWDED = 200_000
 
 PATHS = "bucket int, docs binary, marks binary, starts binary, lengths binary, edges binary"
 SPANS = "doc long, mark int, span long"
@@ -70,15 +75,12 @@ def _spread(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
 
 
-def batch_paths(docs: np.ndarray, marks: np.ndarray, texts: list[str | None], size: int, buckets: int, turn: int) -> pd.DataFrame:
-    """Paths of one batch of documents, a row for each bucket; rows without edges hold spans already known to repeat."""
-    order = np.argsort(docs, kind="stable")
-    docs, marks = docs[order], marks[order]
-    words = [(texts[i] or "").encode().split() for i in order]
+def _windows(docs: np.ndarray, texts: list[str | None], size: int) -> tuple[np.ndarray, ...] | None:
+    """Place of the document, start, hash and minimizer of every window, and whether a lesser document of the batch has it; ``docs`` must ascend."""
+    words = [(t or "").encode().split() for t in texts]
     counts = np.array([len(w) for w in words])
-    names = [c.split()[0] for c in PATHS.split(", ")]
     if not len(counts) or counts.max() < size:
-        return pd.DataFrame(columns=names)
+        return None
     digest = xxhash.xxh3_64_intdigest
     hashes = np.fromiter((digest(w) for doc in words for w in doc), np.uint64, counts.sum())
     edges = _hash_row(hashes, size)
@@ -100,13 +102,38 @@ def batch_paths(docs: np.ndarray, marks: np.ndarray, texts: list[str | None], si
     first, length = _runs(np.append(True, np.diff(edges[by_edge]) != 0))
     least = np.empty(len(edges), dtype=docs.dtype)
     least[by_edge] = np.repeat(docs[doc[by_edge[first]]], length)
-    known = docs[doc] > least
+    return doc, start, edges, lows, docs[doc] > least
+
+
+def batch_counts(docs: np.ndarray, texts: list[str | None], size: int, slots: int) -> np.ndarray:
+    """Windows of one batch that ``batch_paths`` deals out, by slot of their minimizer."""
+    order = np.argsort(docs, kind="stable")
+    found = _windows(docs[order], [texts[i] for i in order], size)
+    if found is None:
+        return np.zeros(slots, dtype=np.int64)
+    _, _, _, lows, known = found
+    return np.bincount((lows[~known] % np.uint64(slots)).astype(np.int64), minlength=slots)
+
+
+def batch_paths(docs: np.ndarray, marks: np.ndarray, texts: list[str | None], size: int, buckets: int, turn: int, crowded: np.ndarray) -> pd.DataFrame:
+    """Paths of one batch of documents, a row for each bucket; rows without edges hold spans already known to repeat.
+
+    ``crowded`` tells for each slot of minimizers whether its windows are dealt one by one.
+    """
+    order = np.argsort(docs, kind="stable")
+    docs, marks = docs[order], marks[order]
+    names = [c.split()[0] for c in PATHS.split(", ")]
+    found = _windows(docs, [texts[i] for i in order], size)
+    if found is None:
+        return pd.DataFrame(columns=names)
+    doc, start, edges, lows, known = found
+    single = crowded[(lows % np.uint64(len(crowded))).astype(np.int64)]
 
     def paths(chosen: np.ndarray, by_low: bool) -> tuple[np.ndarray, np.ndarray]:
         i = np.flatnonzero(chosen)
         if not len(i):
             return i, i
-        breaks = np.append(True, (np.diff(i) != 1) | (np.diff(doc[i]) != 0) | (by_low & (np.diff(lows[i]) != 0)))
+        breaks = np.append(True, (np.diff(i) != 1) | (np.diff(doc[i]) != 0) | (by_low & ((np.diff(lows[i]) != 0) | single[i[1:]])))
         run, length = _runs(breaks)
         return i[run], length
 
@@ -120,7 +147,7 @@ def batch_paths(docs: np.ndarray, marks: np.ndarray, texts: list[str | None], si
     if len(run):
         add(turn % buckets, run, length, b"")
     run, length = paths(~known, by_low=True)
-    bucket = (lows[run] % np.uint64(buckets)).astype(np.int64)
+    bucket = (np.where(single[run], edges[run], lows[run]) % np.uint64(buckets)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
     for group in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1):
         if len(group):
@@ -188,6 +215,42 @@ def _without_spans(size: int, text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
+def window_paths(keyed: DataFrame, size: int, bucket_bytes: int = BUCKET_BYTES, crowded: int = CROWDED) -> DataFrame:
+    """Paths of all documents (_doc, _mark, text), dealt to buckets; minimizers with over ``crowded`` windows are spread over all buckets."""
+    total = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, ceil(total / bucket_bytes))
+    slots = SLOTS * buckets
+
+    def batches(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        batch = np.cumsum(frame["text"].str.len().fillna(0).to_numpy()) // (6 * BATCH_WORDS)
+        for _, part in frame.groupby(batch):
+            yield part
+
+    def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(slots, dtype=np.int64)
+        for frame in frames:
+            for part in batches(frame):
+                found += batch_counts(part["_doc"].to_numpy(), part["text"].tolist(), size, slots)
+        used = np.flatnonzero(found)
+        yield pd.DataFrame({"slot": used, "windows": found[used]})
+
+    full = np.zeros(slots, dtype=bool)
+    if buckets > 1:
+        by_slot = keyed.mapInPandas(counts, "slot long, windows long").groupBy("slot").agg(F.sum("windows").alias("windows"))
+        full[[r.slot for r in by_slot.where(F.col("windows") > crowded).collect()]] = True
+
+    def paths(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        turn = TaskContext.get().partitionId()
+        for frame in frames:
+            for part in batches(frame):
+                turn += 1
+                yield batch_paths(part["_doc"].to_numpy(), part["_mark"].to_numpy(), part["text"].tolist(), size, buckets, turn, full)
+
+    return keyed.mapInPandas(paths, PATHS)
+
+
 def remove_repeated_passages(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Adds n_words, n_removed and kept_text to ``docs``.
 
@@ -206,22 +269,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE) -> DataFrame:
             "_mark": F.hash("text"),
         }
     )
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, ceil(total / BUCKET_BYTES))
-
-    def paths(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        turn = TaskContext.get().partitionId()
-        for frame in frames:
-            batch = np.cumsum(frame["text"].str.len().fillna(0).to_numpy()) // (6 * BATCH_WORDS)
-            for _, part in frame.groupby(batch):
-                turn += 1
-                yield batch_paths(part["_doc"].to_numpy(), part["_mark"].to_numpy(), part["text"].tolist(), size, buckets, turn)
-
     spans = (
-        keyed.select("_doc", "_mark", "text")
-        .mapInPandas(paths, PATHS)
+        window_paths(keyed.select("_doc", "_mark", "text"), size)
         .groupBy("bucket")
         .applyInPandas(repeated_spans, SPANS)
         .groupBy(F.col("doc").alias("_doc"), F.col("mark").alias("_mark"))

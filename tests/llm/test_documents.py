@@ -61,6 +61,23 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert row.kept_text == b" ".join(x for k, x in enumerate(w) if k not in gone).decode()
 
 
+def test_a_common_line_among_different_words_is_spread(spark):
+    line = "all rights reserved by the author of this page and its".split()
+    rows = [(i, i, " ".join([f"a{i}x{k}" for k in range(6)] + line + [f"b{i}x{k}" for k in range(6)])) for i in range(600)]
+    keyed = spark.createDataFrame(rows, "_doc long, _mark int, text string")
+    paths = substrings.window_paths(keyed, 13, bucket_bytes=4000, crowded=200).toPandas()
+    windows = paths["edges"].map(len).groupby(paths["bucket"]).sum() // substrings.KEY_BYTES
+    assert windows.sum() == 600 * 11
+    assert windows.max() < 0.1 * windows.sum()
+
+
+def test_repeats_meet_when_every_minimizer_is_crowded(docs, monkeypatch):
+    want = sorted(map(str, substrings.remove_repeated_passages(docs).collect()))
+    dealt = substrings.window_paths
+    monkeypatch.setattr(substrings, "window_paths", lambda keyed, size: dealt(keyed, size, bucket_bytes=2000, crowded=0))
+    assert sorted(map(str, substrings.remove_repeated_passages(docs).collect())) == want
+
+
 def _least_reachable(fingerprints):
     left, out = dict(fingerprints), {}
     for start in sorted(fingerprints):
