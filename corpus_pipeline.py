@@ -38,12 +38,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the least id. Repeats of that very row go too."""
+    """One document of each near-duplicate group: the one with the least id, or any if none has an id. Repeats of that very row go too."""
     groups = simhash.near_duplicate_groups(docs, shingle=4, max_bits=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("fingerprint", "component_id")
-    first = first.agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).groupBy("component_id", "k.doc_id").agg(
-        F.min("k.text_hash").alias("text_hash")
-    )
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("k")
+    first = groups.groupBy("root").agg(least).select("k.doc_id", "k.text_hash")
     kept = docs.withColumn("_hash", F.xxhash64("text")).alias("d").join(
         first.alias("f"),
         F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("d._hash") == F.col("f.text_hash")),

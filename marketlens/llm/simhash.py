@@ -177,8 +177,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, max_bits: int = MOST_BI
     """Groups of documents whose fingerprints are linked, directly or through others.
 
     Returns one row per input row: doc_id, text_hash (of the text, to tell rows
-    with one id apart), fingerprint and component_id, the least doc_id of the
-    group. Null, empty and blank texts have fingerprint 0 and are linked like
+    with one id apart), fingerprint, root (a fingerprint that names the group,
+    whatever its ids are) and component_id, the least doc_id of the group. Null, empty and blank texts have fingerprint 0 and are linked like
     any other. A null doc_id never names a group; one without any id has a null
     component_id. An empty table gives no rows; other columns are ignored.
     """
@@ -193,6 +193,6 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, max_bits: int = MOST_BI
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(roots, "fingerprint", "left")
     firsts = firsts.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(firsts.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_hash", "fingerprint", "component_id"
+    return marked.join(firsts.join(groups, "root").select("fingerprint", "root", "component_id"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "root", "component_id"
     )

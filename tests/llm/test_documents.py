@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import bpe, packing, quality, sharding, simhash, substrings, token_files
 from marketlens.llm.components import connected_components
 from marketlens.llm.elias_fano import EliasFano
@@ -98,6 +99,15 @@ def test_near_duplicates_equal_brute_force(docs):
     assert len(rows) == docs.count() and all(r.component_id == want[r.doc_id] for r in rows)
 
 
+def test_unrelated_documents_stay_when_ids_are_missing_or_repeated(spark):
+    r = random.Random(8)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(40)) for _ in range(6)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(9, texts[4]), (None, texts[0]), (3, texts[1])]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(row.text for row in left) == sorted(texts)
+    assert {row.doc_id for row in left if row.text in (texts[1], texts[4])} == {3, 7}
+
+
 @pytest.mark.parametrize("crowded", [4096, 3])
 def test_links_connect_all_close_fingerprints(spark, crowded):
     r = random.Random(2)
