@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, language, neighbours, packing, quality, sharding, simhash, substrings, token_files, toxicity
+from marketlens.llm import bpe, language, neighbours, packing, quality, sharding, simhash, substrings, token_files, toxicity, vector_codes
 from marketlens.sources.store import new_run_location, reliable_checkpoint
 
 SHARDS = 40
@@ -111,3 +111,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The pieces of all documents in sequences of 1,024 ids."""
     packed = packing.pack_documents(_table(spark, root, "documents"), _tokenizer(), end_id=0)
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all vectors, their errors, and the summed error of each label."""
+    vectors = _table(spark, root, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = reliable_checkpoint(vector_codes.encode_vectors(vectors, books).select("vec_id", "label", "code", "error"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    )
