@@ -12,17 +12,18 @@ it is short, and two fingerprints alone show how far their texts agree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 48_271_007)
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 1 << 18
 
 
 def rungs(longest: int) -> np.ndarray:
@@ -80,8 +81,7 @@ def fingerprints_of(texts: list[str]) -> list[str]:
     bounds = np.concatenate([[0], np.cumsum(count)])
     steps = ladder[np.arange(bounds[-1]) - np.repeat(bounds[:-1], count)]
     begin, end = np.repeat(start, count), np.repeat(start + length, count)
-    heads = first.span(begin, steps).astype(">u4")
-    tails = first.span(end - steps, steps).astype(">u4")
+    heads, tails = (first.span(at, steps).astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:] for at in (begin, end - steps))
     whole = np.stack([length, first.span(start, length), second.span(start, length)], axis=1).astype(">u4")
     return [
         w.tobytes().hex() + heads[a:b].tobytes().hex() + tails[a:b].tobytes().hex()
@@ -90,7 +90,7 @@ def fingerprints_of(texts: list[str]) -> list[str]:
 
 
 WHOLE = 24
-RUNG = 8
+RUNG = 6
 
 
 def _agreed(one: str, other: str, most: int) -> int:
@@ -110,7 +110,7 @@ def likeness_of(one: str, other: str) -> float:
     """Share of the longer text that lies in the common beginning or the common ending of both."""
     if one[:WHOLE] == other[:WHOLE]:
         return 1.0
-    lengths = [int(f[:RUNG], 16) for f in (one, other)]
+    lengths = [int(f[:8], 16) for f in (one, other)]
     counts = [(len(f) - WHOLE) // (2 * RUNG) for f in (one, other)]
     most, ladder = min(counts), rungs(max(lengths))
     ends = [(f[WHOLE : WHOLE + c * RUNG], f[WHOLE + c * RUNG :]) for f, c in zip((one, other), counts)]
@@ -123,24 +123,19 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text, in hexadecimal digits.
 
     It holds the length in code points, a 62-bit hash of the whole text, and
-    31-bit hashes of the ladder's lengths at the beginning and at the end: some
+    24-bit hashes of the ladder's lengths at the beginning and at the end: some
     130 of them for a text of 5,000 code points, 8 more each time the length
     doubles. Equal texts have equal fingerprints; a null text has that of the
     empty text. A text is held whole in one task, with some 50 bytes a code point.
     """
 
-    @F.pandas_udf("string")
-    def made(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            out, group, size = [], [], 0
-            for text in batch:
-                text = text or ""
-                if group and size + len(text) > BATCH_CHARS:
-                    out += fingerprints_of(group)
-                    group, size = [], 0
-                group.append(text)
-                size += len(text)
-            yield pd.Series(out + fingerprints_of(group), dtype=object)
+    @F.arrow_udf("string")
+    def made(texts: pa.Array) -> pa.Array:
+        # only a bounded number of texts are Python strings at a time
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // BATCH_CHARS
+        bounds = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        groups = ([t or "" for t in texts[a:b].to_pylist()] for a, b in pairwise(bounds))
+        return pa.array(chain.from_iterable(map(fingerprints_of, groups)), pa.string())
 
     return made(text)
 
@@ -154,8 +149,9 @@ def likeness(one: Column, other: Column) -> Column:
     between the first and the last change. Without one of the fingerprints it is null.
     """
 
-    @F.pandas_udf("double")
-    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None or y is None else likeness_of(x, y) for x, y in zip(a, b)], dtype="float64")
+    @F.arrow_udf("double")
+    def compared(a: pa.Array, b: pa.Array) -> pa.Array:
+        pairs = zip(a.to_pylist(), b.to_pylist())
+        return pa.array([None if x is None or y is None else likeness_of(x, y) for x, y in pairs], pa.float64())
 
     return compared(one, other)
