@@ -105,3 +105,35 @@ def state_delivery_trend(orders_fact: DataFrame, start=DEFAULT_RANGE[0], end=DEF
         F.avg("delivery_days").alias("avg_delivery_days"),
         F.avg(F.col("is_on_time").cast("double")).alias("on_time_rate"),
     )
+
+
+def payment_reconciliation(shop_orders: DataFrame, order_lines: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """Orders whose payments and lines differ, and orders that only lines or payments know.
+
+    Every status and date counts. The three tables are stacked and summed per
+    order, so that one shuffle of partly summed rows does the work of two full
+    joins and no line meets a payment. ``issue`` is the first that applies of
+    ``unknown_order``, ``no_payment``, ``no_lines``, ``underpaid`` and
+    ``overpaid``. Rows without an order_id belong to no order and are left out.
+    """
+    status, money = F.lit(None).cast("string"), F.lit(None).cast("decimal(12,2)")
+    stacked = (
+        shop_orders.select("order_id", F.lit(True).alias("known"), "order_status", money.alias("owed"), money.alias("paid"))
+        .unionByName(order_lines.select("order_id", F.lit(False).alias("known"), status.alias("order_status"), (F.col("price") + F.col("freight_value")).alias("owed"), money.alias("paid")))
+        .unionByName(order_payments.select("order_id", F.lit(False).alias("known"), status.alias("order_status"), money.alias("owed"), F.col("payment_value").alias("paid")))
+    )
+    per_order = stacked.where("order_id is not null").groupBy("order_id").agg(
+        F.max("known").alias("known"), F.max("order_status").alias("order_status"), F.sum("owed").alias("owed"), F.sum("paid").alias("paid")
+    )
+    value = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(22,2)")
+    found = per_order.withColumn("difference", (value("paid") - value("owed")).cast("decimal(23,2)"))
+    issue = (
+        F.when(~F.col("known"), "unknown_order")
+        .when(F.col("paid").isNull(), "no_payment")
+        .when(F.col("owed").isNull(), "no_lines")
+        .when(F.col("difference") < 0, "underpaid")
+        .otherwise("overpaid")
+    )
+    return found.where("not known or difference <> 0").select(
+        "order_id", issue.alias("issue"), "order_status", value("owed").alias("order_value"), value("paid").alias("paid_value"), "difference"
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import baskets as ba
 from marketlens.operators import cohorts as co
 from marketlens.operators import facts as fx
 from marketlens.operators import forecast as fc
@@ -171,6 +172,11 @@ def top_states(spark, root):
     return geo.top_states(geo.state_metric(mt.state_daily(_m(spark, root).orders_fact)))
 
 
+def canonical_cities(spark, root):
+    src = Sources(spark, root)
+    return geo.canonical_cities(src["buyers"], src["merchants"])
+
+
 def top_cities(spark, root):
     return geo.top_cities(mt.city_daily(_m(spark, root).orders_fact))
 
@@ -231,6 +237,11 @@ def value_vs_delivery(spark, root):
     return pay.value_vs_delivery(mt.orders_sample(_m(spark, root).orders_fact))
 
 
+def payment_reconciliation(spark, root):
+    src = Sources(spark, root)
+    return pay.payment_reconciliation(src["shop_orders"], src["order_lines"], src["order_payments"])
+
+
 def monthly_cancellations(spark, root):
     return pay.monthly_cancellations(mt.cancellations_daily(_m(spark, root).orders_fact))
 
@@ -312,6 +323,10 @@ def product_stats(spark, root):
     return rec.product_stats(m.sold_lines, m.product_dimension)
 
 
+def also_bought_products(spark, root):
+    return ba.also_bought_products(ba.persons_products(_m(spark, root).sold_lines))
+
+
 def category_recommendations(spark, root, category=None):
     m = _m(spark, root)
     if category is None:
