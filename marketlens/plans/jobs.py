@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import baskets as ba
 from marketlens.operators import cohorts as co
+from marketlens.operators import delivery_risk as risk
 from marketlens.operators import facts as fx
 from marketlens.operators import forecast as fc
 from marketlens.operators import geography as geo
@@ -237,6 +238,13 @@ def value_vs_delivery(spark, root):
     return pay.value_vs_delivery(mt.orders_sample(_m(spark, root).orders_fact))
 
 
+def late_delivery_risk(spark, root):
+    """Scores the open orders; a backtest is stored as the table ``late_delivery_backtest``."""
+    features = reliable_checkpoint(risk.risk_features(_m(spark, root).orders_fact))
+    save_named(risk.backtest_late_risk(features), "late_delivery_backtest")
+    return risk.late_delivery_risk(features, risk.fit_late_risk(features))
+
+
 def payment_reconciliation(spark, root):
     src = Sources(spark, root)
     return pay.payment_reconciliation(src["shop_orders"], src["order_lines"], src["order_payments"])
