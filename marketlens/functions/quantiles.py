@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from marketlens.sources.store import reliable_checkpoint
 
 
-def exact_quantiles(df: DataFrame, column: str, shares: list[float], most: int = 100_000) -> list[float] | None:
+def exact_quantiles(
+    df: DataFrame, column: str, shares: list[float], most: int = 100_000, between: bool = True
+) -> list[float] | None:
     """The quantiles of the non-null values at ``shares``, linear between neighbours; None without a value.
 
+    With ``between=False`` each is a value of the column: the smallest that at
+    least that share of the values do not exceed.
+
     Values are counted once for each distinct one. A wanted position is then
     searched by narrowing a range of values until it holds at most ``most``
     distinct ones, which the driver reads in order, so no task or buffer ever
@@ -47,7 +52,7 @@ def exact_quantiles(df: DataFrame, column: str, shares: list[float], most: int =
 
     out = []
     for share in shares:
-        place = share * (total - 1)
+        place = share * (total - 1) if between else max(0, math.ceil(round(share * total, 9)) - 1)
         low, high = math.floor(place), math.ceil(place)
         least = at(low)
         out.append(least if low == high else (high - place) * least + (place - low) * at(high))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import ts_literal
 from marketlens.operators import baskets as ba
 from marketlens.operators import cohorts as co
 from marketlens.operators import delivery_risk as risk
@@ -19,6 +20,7 @@ from marketlens.operators import facts as fx
 from marketlens.operators import forecast as fc
 from marketlens.operators import geography as geo
 from marketlens.operators import marts as mt
+from marketlens.operators import migration as mig
 from marketlens.operators import payments as pay
 from marketlens.operators import recommend as rec
 from marketlens.operators import reporting as rep
@@ -422,6 +424,17 @@ def customer_segments(spark, root):
     return seg.customer_segments(s.clusters, s.capped)
 
 
+def segment_migration(spark, root, earlier="2018-03-01", later="2018-09-01"):
+    """Moves between two dates; each person's two segments are stored as the table ``persons_segments``."""
+    orders = _m(spark, root).orders_fact
+    then, now = (
+        reliable_checkpoint(seg.rfm_features(orders.where(F.col("order_purchase_timestamp") < ts_literal(day)), f"{day} 00:00:00"))
+        for day in (earlier, later)
+    )
+    persons = save_named(mig.persons_segments(then, now, mig.freeze_segments(then)), "persons_segments")
+    return mig.segment_migration(persons)
+
+
 def rfm_projection(spark, root):
     return seg.rfm_projection(_Segmentation.features(spark, root).z)
 
