@@ -31,6 +31,7 @@ from marketlens.operators import sellers as se
 from marketlens.plans.catalog import Marketplace
 from marketlens.sources.readers import Sources
 from marketlens.plans import publish as pub
+from marketlens.plans import serving
 from marketlens.sources.store import new_run_location, reliable_checkpoint, save_named, shared_dir
 from marketlens.sources.validation import validate_sources
 
@@ -567,3 +568,9 @@ def source_freshness(spark, root):
 
 def load_marts(spark, root):
     return pub.load_marts(spark, root, _store(spark))[1]
+
+
+def mart_served_reports(spark, root, start=START, end=END):
+    """Figures of the geography and payments reports from the publication, which is renewed first if it is stale."""
+    base, manifest, _ = pub.ensure_published(spark, root, _store(spark))
+    return serving.export_reports(serving.published_range(spark, base, manifest, start, end), start, end)[1]

@@ -20,14 +20,15 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketlens.functions import as_date
 from marketlens.operators import marts as mt
-from marketlens.operators.facts import ORDERS_FACT_COLUMNS
 from marketlens.plans.catalog import Marketplace, PublishedFacts
 from marketlens.sources.readers import table_path
 from marketlens.sources.schemas import RAW_TABLES
 
-SCHEMA_VERSION = 2
+SCHEMA_VERSION = 3
 FACTS = ("orders_fact", "order_items_fact", "payments_fact", "seller_orders_fact")
 MARTS = (
     "orders_daily", "status_daily", "dow_hour_daily", "category_daily", "state_daily", "city_daily",
@@ -46,8 +47,8 @@ MART_BUILDERS = {
     "cancellations_daily": lambda f: mt.cancellations_daily(f.orders_fact),
     "orders_sample": lambda f: mt.orders_sample(f.orders_fact),
 }
-# Facts are partitioned by purchase year, so date-bounded reports prune files.
-PARTITIONS = {"orders_fact": ["purchase_year"]}
+# Every table is stored in one folder per purchase year, so a report opens only the years of its range.
+YEAR = "stored_year"
 
 
 def file_signatures(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -118,22 +119,20 @@ def publish_marts(spark: SparkSession, raw_root: str, store: str, fmt: str = "pa
     signatures = [r.asDict() for r in source_signatures(spark, raw_root, fmt).collect()]
     m = Marketplace.open(spark, raw_root, fmt)
     stored: dict[str, DataFrame] = {}
-    for name in FACTS:
-        writer = getattr(m, name).write.mode("overwrite")
-        if name in PARTITIONS:
-            writer = writer.partitionBy(*PARTITIONS[name])
-        writer.parquet(f"{base}/{name}")
-        stored[name] = read_table(spark, base, name)
+    schemas: dict[str, dict] = {}
     facts = PublishedFacts(stored)
-    for name in MARTS:
-        MART_BUILDERS[name](facts).write.mode("overwrite").parquet(f"{base}/{name}")
-    counts = {name: read_table(spark, base, name).count() for name in PUBLISHED}
+    for name in PUBLISHED:
+        df = getattr(m, name) if name in FACTS else MART_BUILDERS[name](facts)
+        schemas[name] = _write_by_year(df, f"{base}/{name}")
+        stored[name] = read_table(spark, base, name, schemas)
+    counts = {name: df.count() for name, df in stored.items()}
     manifest = {
         "schema_version": SCHEMA_VERSION,
         "publication_id": pub_id,
         "published_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         "raw_root": raw_root,
         "tables": counts,
+        "schemas": schemas,
         "sources": signatures,
         "files": published_signatures(spark, base),
     }
@@ -144,12 +143,23 @@ def publish_marts(spark: SparkSession, raw_root: str, store: str, fmt: str = "pa
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One stored table of a publication, columns in their published order."""
-    df = spark.read.parquet(f"{base}/{name}")
-    if name == "orders_fact":
-        df = df.select(*ORDERS_FACT_COLUMNS)
-    return df
+def _write_by_year(df: DataFrame, path: str) -> dict:
+    """Stores a table by purchase year and returns its schema."""
+    date = "order_date" if "order_date" in df.columns else "order_purchase_timestamp"
+    dated = df.withColumn(YEAR, F.year(date))
+    dated.write.mode("overwrite").partitionBy(YEAR).parquet(path)
+    return dated.schema.jsonValue()
+
+
+def read_table(spark: SparkSession, base: str, name: str, schemas: dict[str, dict], start=None, end=None) -> DataFrame:
+    """One stored table of a publication; with ``start`` and ``end``, the years from the one to the other alone.
+
+    The schema comes from the manifest, so no file is opened to find it, and a table without rows has one.
+    """
+    df = spark.read.schema(StructType.fromJson(schemas[name])).parquet(f"{base}/{name}")
+    if start is not None and end is not None:
+        df = df.where(F.col(YEAR).between(as_date(start).year, as_date(end).year))
+    return df.drop(YEAR)
 
 
 def source_freshness(spark: SparkSession, raw_root: str, store: str, fmt: str = "parquet") -> DataFrame:
@@ -188,19 +198,23 @@ def source_freshness(spark: SparkSession, raw_root: str, store: str, fmt: str =
     return df.withColumn("stale", F.lit(not all(ok for _, ok, _ in rows)))
 
 
+def ensure_published(spark: SparkSession, raw_root: str, store: str, fmt: str = "parquet") -> tuple[str, dict, bool]:
+    """Folder and manifest of a publication of the raw tables as they are now, and whether it had to be made."""
+    stale = bool(source_freshness(spark, raw_root, store, fmt).select("stale").first()["stale"])
+    if stale:
+        publish_marts(spark, raw_root, store, fmt)
+    manifest = latest_manifest(spark, store)
+    return f"{store}/publications/{manifest['publication_id']}", manifest, stale
+
+
 def load_marts(spark: SparkSession, raw_root: str, store: str, fmt: str = "parquet") -> tuple[dict[str, DataFrame], DataFrame]:
     """Serve the published tables, rebuilding them first when stale.
 
     Returns the tables by name (also registered as temporary views under those
     names) and a report of (table_name, row_count, publication_id, rebuilt).
     """
-    fresh = source_freshness(spark, raw_root, store, fmt)
-    rebuilt = bool(fresh.select("stale").first()["stale"])
-    if rebuilt:
-        publish_marts(spark, raw_root, store, fmt)
-    manifest = latest_manifest(spark, store)
-    base = f"{store}/publications/{manifest['publication_id']}"
-    tables = {name: read_table(spark, base, name) for name in PUBLISHED}
+    base, manifest, rebuilt = ensure_published(spark, raw_root, store, fmt)
+    tables = {name: read_table(spark, base, name, manifest["schemas"]) for name in PUBLISHED}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     report = spark.createDataFrame(
