@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,21 +46,19 @@ def terms_of(text: str | None) -> list[str]:
 class ExampleIndex:
     """Block-max inverted index over the TF-IDF vectors of labelled examples.
 
-    ``counts`` has the term counts of every example. The postings of the most
+    ``found`` has the terms of every example and how often it has them. The postings of the most
     common terms are stored as full rows, those of the others as lists.
     """
 
-    def __init__(self, terms: list[str], ids: list[int], toxic: list[bool], counts: Iterable[dict[int, int]], weights: tuple[float, float], k: int):
+    def __init__(self, terms: list[str], ids: list[int], toxic: list[bool], found: list[tuple[np.ndarray, np.ndarray]], weights: tuple[float, float], k: int):
         self.k = k
         self.words = {t[:-1]: i for i, t in enumerate(terms) if t.endswith(".")}
         # a beginning leads to itself and to its own beginnings, so a word needs one look-up for all of them
         places = {t: i for i, t in enumerate(terms) if not t.endswith(".")}
         self.heads = {t: i for i, t in enumerate(places)}
         self.chains = np.array([[places.get(t[:k], -1) if k <= len(t) else -1 for k in HEADS] for t in places], dtype=np.int32).reshape(-1, len(HEADS))
-        found = [(np.fromiter(c.keys(), np.int32, len(c)), np.fromiter(c.values(), np.int32, len(c))) for c in counts]
         example = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
         term, count = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int32)]) for i in (0, 1))
-        del found
         labels = np.array(toxic, dtype=bool)
         length = np.bincount(term, minlength=len(terms))
         in_toxic = np.bincount(term[labels[example]], minlength=len(terms))
@@ -113,7 +112,7 @@ class ExampleIndex:
         for i, t in enumerate(common):
             of = slice(first[t], first[t] + self.length[t])
             full[self.places[of] // BLOCK, i, self.places[of] % BLOCK] = self.weights[of]
-        return row, full, full.max(axis=2).T.copy(), first, np.where(row < 0, self.length, 0), self.places.astype(np.int64), self.weights.astype(float)
+        return row, full, full.max(axis=2).T.copy(), first, np.where(row < 0, self.length, 0), self.places, self.weights
 
     def _unit(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         w = (1 + np.log(counts)) * self.term_weight[terms]
@@ -213,15 +212,17 @@ def fit_examples(
             found = [Counter(terms_of(text)) for text in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [" ".join(c) for c in found], "counts": [np.fromiter(c.values(), "<i4", len(c)).tobytes() for c in found]})
 
-    rows = examples.mapInPandas(counted, "doc_id long, toxic boolean, terms string, counts binary").orderBy("doc_id").collect()
+    rows = examples.mapInPandas(counted, "doc_id long, toxic boolean, terms string, counts binary").orderBy("doc_id")
     places: dict[str, int] = {}
-    if toxic and clean:
-        for r in rows:
-            for term in r.terms.split():
-                places.setdefault(term, len(places))
-    counts = ({places[t]: n for t, n in zip(r.terms.split(), np.frombuffer(r.counts, "<i4").tolist()) if t in places} for r in rows)
+    ids, is_toxic, found = [], [], []
+    # the driver keeps numbers: the terms of one part of the examples at a time come as text
+    for r in rows.toLocalIterator():
+        terms = r.terms.split() if toxic and clean else []
+        ids.append(r.doc_id)
+        is_toxic.append(r.toxic)
+        found.append((np.array([places.setdefault(t, len(places)) for t in terms], dtype=np.int32), np.frombuffer(r.counts, "<i4")[: len(terms)]))
     weights = (sizes.get(False, 0) / max(1, clean), sizes.get(True, 0) / max(1, toxic))
-    return ExampleIndex(list(places), [r.doc_id for r in rows], [r.toxic for r in rows], counts, weights, k)
+    return ExampleIndex(list(places), ids, is_toxic, found, weights, k)
 
 
 def toxicity(text: Column, index: ExampleIndex) -> Column:
@@ -232,9 +233,12 @@ def toxicity(text: Column, index: ExampleIndex) -> Column:
     """
     shared = index
 
-    @F.pandas_udf("score double, evidence array<long>")
-    def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            yield pd.DataFrame(shared.scores(batch.tolist()), columns=["score", "evidence"])
+    @F.arrow_udf("score double, evidence array<long>")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # only a few texts are Python strings at a time
+            found = [x for i in range(0, len(texts), BATCH) for x in shared.scores(texts[i : i + BATCH].to_pylist())]
+            score, evidence = pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))
+            yield pa.StructArray.from_arrays([score, evidence], ["score", "evidence"])
 
     return judge(text)

@@ -16,7 +16,8 @@ def test_toxicity_on_held_out_documents(spark, sf001):
 def test_block_bounds_keep_neighbours_exact():
     random = np.random.default_rng(1)
     counts = [{int(t): 1 + int(random.integers(3)) for t in random.choice(30, 4, replace=False)} for _ in range(400)]
-    index = toxicity.ExampleIndex([f"t{i}" for i in range(30)], list(range(400)), [i % 3 == 0 for i in range(400)], counts, (1.0, 1.0), 9)
+    found = [(np.array(list(c), dtype=np.int32), np.array(list(c.values()), dtype=np.int32)) for c in counts]
+    index = toxicity.ExampleIndex([f"t{i}" for i in range(30)], list(range(400)), [i % 3 == 0 for i in range(400)], found, (1.0, 1.0), 9)
     rows = np.zeros((400, 30))
     vectors = [index.vector(c) for c in counts]
     for i, (t, w) in enumerate(vectors):
