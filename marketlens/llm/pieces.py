@@ -53,7 +53,8 @@ class PieceEncoder:
         cut = [t.replace("\n", " \n").split(" ") for t in texts]
         met = set(chain.from_iterable(p[1:] for p in cut))
         if len(self.known) + len(met) > self.remember:
-            self.known.clear()
+            # what this group shares with earlier ones recurs, the rest is mostly rare
+            self.known = {p: self.known[p] for p in met if p in self.known}
         # white space at the end of a piece belongs to the next one: such texts are encoded whole
         new = [p for p in met if p not in self.known and p and not p[-1].isspace()]
         # stops after a letter or digit are tokens of their own
