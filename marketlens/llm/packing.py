@@ -91,14 +91,15 @@ class SumOfSquares:
             self.closed.append(sequence)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, remember: int = 1_500_000) -> DataFrame:
     """Packs ``docs`` (doc_id, text) into sequences of at most ``capacity`` ids.
 
     Returns one row per piece: doc_id, start (its document's ids before it),
     length, ids (32-bit little-endian), doc_tokens (with the end id),
     sequence_id and offset in the sequence. Each id lies in exactly one piece.
     A null text is empty: one piece with the end id. Rows with equal or null
-    doc_id are documents of their own. An empty table gives no rows; other
+    doc_id are documents of their own. A worker remembers the ids of up to
+    ``remember`` pieces of text, some 200 bytes each. An empty table gives no rows; other
     columns are ignored.
     """
 
@@ -123,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
             return frame.astype({"doc_id": "Int64"})
 
         for frame in frames:
-            for doc_id, ids in zip(frame["doc_id"], encoder(tokenizer).encode(frame["text"])):
+            for doc_id, ids in zip(frame["doc_id"], encoder(tokenizer, remember).encode(frame["text"])):
                 packer.add(None if pd.isna(doc_id) else int(doc_id), np.frombuffer(ids + end, "<u4"))
             yield rows()
         packer.close_open()

@@ -91,7 +91,7 @@ def packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-def library_encoder(path: str) -> PieceEncoder:
+def library_encoder(path: str, remember: int) -> PieceEncoder:
     """An encoder on the tokenizers library for the byte-level tokenizer file at ``path``."""
     import os
 
@@ -104,7 +104,7 @@ def library_encoder(path: str) -> PieceEncoder:
     with open(path, encoding="utf-8") as f:
         special = check_byte_level(json.load(f))
     return PieceEncoder(
-        lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special
+        lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special, remember
     )
 
 

@@ -19,6 +19,7 @@ others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from math import ceil
 
@@ -28,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORD = re.compile(rb"[^ \t-\r]+")
 SIZE = 13
 SHORT = 4
 BATCH_WORDS = 400_000
@@ -194,22 +196,36 @@ def repeated_spans(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"doc": [], "mark": [], "span": []})
 
 
-def _without_spans(size: int, text: Column, spans: Column) -> Column:
+def _cut_out(raw: bytes, kept: np.ndarray) -> bytes:
+    """A text without the words that are not ``kept``; each takes the white space after it along."""
+    starts = [m.start() for m in WORD.finditer(raw)]
+    change = np.flatnonzero(np.diff(np.concatenate([[False], kept, [False]]).astype(np.int8)))
+    stretches = [raw[starts[a] : starts[b] if b < len(starts) else len(raw)] for a, b in change.reshape(-1, 2).tolist()]
+    return raw[: starts[0]] + b"".join(stretches)
+
+
+def _without_spans(size: int, text: Column, spans: Column, keep_space: bool) -> Column:
     """n_words, n_removed and kept_text of a text without the words that its spans cover."""
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for text, found in zip(texts, spans):
-            words = (text or "").encode().split()
-            n = len(words)
+            raw = (text or "").encode()
+            words = raw.split()
+            n = left = len(words)
             if found is not None and len(found):
                 found = np.asarray(found)
                 change = np.zeros(n + 1, dtype=np.int64)
                 np.add.at(change, found >> 32, 1)
                 np.add.at(change, (found >> 32) + (found & 0xFFFFFFFF) + size - 1, -1)
-                words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-            out.append((n, n - len(words), b" ".join(words).decode()))
+                kept = np.cumsum(change[:-1]) == 0
+                left = int(kept.sum())
+                if keep_space:
+                    raw = _cut_out(raw, kept)
+                else:
+                    words = [words[i] for i in np.flatnonzero(kept)]
+            out.append((n, n - left, (raw if keep_space else b" ".join(words)).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
 
     return cut(text, spans)
@@ -251,13 +267,14 @@ def window_paths(keyed: DataFrame, size: int, bucket_bytes: int = BUCKET_BYTES,
     return keyed.mapInPandas(paths, PATHS)
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = SIZE) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, size: int = SIZE, keep_space: bool = False) -> DataFrame:
     """Adds n_words, n_removed and kept_text to ``docs``.
 
     A word goes if it lies in a window of ``size`` words whose word sequence
     also starts in a document with a smaller doc_id; windows are judged on the
     input. Words are what stands between ASCII white space, unchanged;
-    ``kept_text`` joins the kept ones with one space. A null text has no words;
+    ``kept_text`` joins the kept ones with one space, or with ``keep_space``
+    leaves the white space around them as it is. A null text has no words;
     texts shorter than a window stay whole. Rows with equal doc_id do not
     remove each other's words, and a null doc_id counts as the largest. Input
     columns named like the added ones are replaced.
@@ -277,5 +294,5 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE) -> DataFrame:
         .agg(F.collect_list("span").alias("_spans"))
     )
     found = keyed.join(spans, ["_doc", "_mark"], "left")
-    cut = found.withColumn("_cut", _without_spans(size, F.col("text"), F.col("_spans")))
+    cut = found.withColumn("_cut", _without_spans(size, F.col("text"), F.col("_spans"), keep_space))
     return cut.select(*docs.columns, "_cut.n_words", "_cut.n_removed", "_cut.kept_text")

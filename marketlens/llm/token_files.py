@@ -34,9 +34,9 @@ SEGMENTS = (
 
 
 @cache
-def encoder(path: str) -> PieceEncoder:
-    """One encoder per worker and tokenizer file."""
-    return library_encoder(path)
+def encoder(path: str, remember: int = 1_500_000) -> PieceEncoder:
+    """One encoder per worker and tokenizer file; it keeps the ids of up to ``remember`` pieces of text."""
+    return library_encoder(path, remember)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, segment_ids: int = SEGMENT_IDS) -> None:
