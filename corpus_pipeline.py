@@ -16,6 +16,8 @@ from marketlens.llm import packing, quality, simhash, substrings, toxicity
 from marketlens.sources.store import reliable_checkpoint
 
 REJECT_TOXIC = 0.3
+# the workers of the last stage outlive it, so they keep less than a job that only packs
+REMEMBER_PIECES = 300_000
 
 
 def _labels(spark: SparkSession, root: str) -> DataFrame:
@@ -51,8 +53,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that earlier ones have; those left without a word go."""
-    cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row")))
+    """Documents without the passages that earlier ones have, white space elsewhere unchanged; those left without a word go."""
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    cut = substrings.remove_repeated_passages(rows, keep_space=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     left = cut.where("n_removed = 0 or n_removed < n_words").select("_row.*", text.alias("_text"))
     changed = left.withColumn("text", F.col("_text"))
@@ -64,7 +67,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pieces of documents in sequences of 1,024 token ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, tokenizer, end_id=0)
+    return packing.pack_documents(docs, tokenizer, end_id=0, remember=REMEMBER_PIECES)
 
 
 STAGES = [
