@@ -1,26 +1,32 @@
 """Approximate nearest neighbours by inner product, on pruned graphs.
 
-Vectors are dealt to shards of bounded size. Each shard gets a directed graph:
-points enter in batches, a greedy search from the entry point proposes
+Vectors of similar length are dealt to shards of bounded size, since a long vector
+among short ones would be nearest to every query and lead each walk astray. Each
+shard gets a directed graph, which is built once and stored: points enter in batches, a greedy search from the entry point proposes
 neighbours, and robust pruning keeps an edge only if no kept neighbour lies
-much closer to its end, so edges lead in different directions. A beam search
+much closer to its end, so edges lead in different directions. Points that no walk
+would reach get one more edge from a near point that is reached. A beam search
 walks each shard's graph for every query, and the best of all shards win.
 Scores are exact inner products in double precision.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.sources.store import reliable_checkpoint
+
 SHARD_ROWS = 6000
 QUERY_ROWS = 4096
 BATCH = 512
 
+LENGTHS = 1.1
+GRAPH = "shard int, ids binary, vectors binary, edges binary, entry long"
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -49,6 +55,33 @@ class Graph:
             mates = np.broadcast_to(batch[: degree // 2], (len(batch), len(batch[: degree // 2])))
             self._connect(batch, np.concatenate([near, mates], axis=1))
             at, size = at + size, min(BATCH, 2 * size)
+        self._reach_all()
+
+    @classmethod
+    def stored(cls, points: np.ndarray, edges: np.ndarray, entry: int) -> Graph:
+        """A graph that was built before."""
+        graph = cls.__new__(cls)
+        graph.points, graph.edges, graph.entry = points, edges, entry
+        return graph
+
+    def _reach_all(self) -> None:
+        """Gives every point that cannot be walked to from the entry one more edge, from the nearest point that can."""
+        n = len(self.points)
+        self.edges = np.column_stack([self.edges, np.full(n, -1, dtype=np.int64)])
+        reached = np.zeros(n, dtype=bool)
+        at = np.array([self.entry] if n else [], dtype=np.int64)
+        while True:
+            while len(at):
+                reached[at] = True
+                ends = np.unique(self.edges[at])
+                at = ends[(ends >= 0) & ~reached[ends]]
+            left = np.flatnonzero(~reached)
+            if not len(left):
+                return
+            free = np.flatnonzero(reached & (self.edges[:, -1] < 0))
+            near = free[np.argmax(self.points[free] @ self.points[left[0]])]
+            self.edges[near, -1] = left[0]
+            at = left[:1]
 
     def _prune(self, of: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """For each point of ``of``, up to ``degree`` candidates, nearest first, none hidden behind a kept one."""
@@ -115,21 +148,40 @@ class Graph:
         return best, score
 
 
-def search_shard(rows: pd.DataFrame, queries: pd.DataFrame, k: int, beam: int) -> pd.DataFrame:
-    """The k best rows of one shard for each query; equal vectors stand in the graph once."""
-    if rows.empty or queries.empty:
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-    rows = rows.sort_values("vec_id")
-    vectors, asked = np.stack(rows["vector"]), np.stack(queries["vector"])
+def _points(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct vectors, and for each row the number of its own."""
     distinct, member = np.unique(vectors, axis=0, return_inverse=True)
-    by_point = np.argsort(member.ravel(), kind="stable")
-    first = np.searchsorted(member.ravel()[by_point], np.arange(len(distinct) + 1))
-    graph = Graph(_pad(distinct))
-    ids, asked_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+    return distinct, member.ravel()
+
+
+def build_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    """The stored graph of one shard, one row; equal vectors stand in it once."""
+    rows = rows.sort_values("vec_id")
+    vectors = np.stack(rows["vector"])
+    graph = Graph(_pad(_points(vectors)[0]))
+    parts = rows["vec_id"].to_numpy(), vectors, graph.edges.astype(np.int32)
+    return pd.DataFrame([(rows["shard"].iloc[0], *(p.tobytes() for p in parts), graph.entry)], columns=[c.split()[0] for c in GRAPH.split(", ")])
+
+
+def search_shard(stored: pd.DataFrame, queries: pd.DataFrame, k: int, beam: int) -> pd.DataFrame:
+    """The k best rows of one stored shard for each query."""
+    if stored.empty or queries.empty:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    shard = stored.iloc[0]
+    ids, asked = np.frombuffer(shard["ids"], np.int64), np.stack(queries["vector"])
+    vectors = np.frombuffer(shard["vectors"], np.float64).reshape(len(ids), -1)
+    distinct, member = _points(vectors)
+    by_point = np.argsort(member, kind="stable")
+    first = np.searchsorted(member[by_point], np.arange(len(distinct) + 1))
+    edges = np.frombuffer(shard["edges"], np.int32).astype(np.int64).reshape(len(distinct), -1)
+    graph = Graph.stored(_pad(distinct), edges, shard["entry"])
+    beam = max(beam, k + 1)
+    asked_ids = queries["vec_id"].to_numpy()
     out = []
     for at in range(0, len(asked), BATCH):
         part = np.column_stack([asked[at : at + BATCH], np.zeros(len(asked[at : at + BATCH]))]).astype(np.float32)
-        points, _ = graph.search(part, max(beam, k + 1))
+        # no walk is needed among so few points
+        points = np.broadcast_to(np.arange(len(distinct)), (len(part), len(distinct))) if len(distinct) <= beam else graph.search(part, beam)[0]
         for query, vector, near in zip(asked_ids[at : at + BATCH], asked[at : at + BATCH].astype(np.float64), points):
             near = near[near >= 0]
             # of equal vectors the smallest ids come first, so k + 1 of them are enough
@@ -141,6 +193,22 @@ def search_shard(rows: pd.DataFrame, queries: pd.DataFrame, k: int, beam: int) -
     return pd.concat(out)
 
 
+def _shards(usable: DataFrame, shard_rows: int) -> tuple[Column, int]:
+    """The shard of a row, and how many there are: those of similar length are split by a hash of vec_id."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    band = F.floor(F.log(F.greatest(length, F.lit(1e-300))) / log(LENGTHS)).cast("int")
+    rows = sorted(tuple(r) for r in usable.groupBy(band.alias("band")).count().collect())
+    first, places = 0, []
+    for b, n in rows:
+        count = ceil(n / shard_rows)
+        places.append((b, first, count))
+        first += count
+    if not places:
+        return F.lit(0), 1
+    of = F.create_map(*[x for b, f, n in places for x in (F.lit(b), F.struct(F.lit(f).alias("first"), F.lit(n).alias("count")))])[band]
+    return (of["first"] + F.pmod(F.xxhash64(F.lit("shard"), "vec_id"), of["count"])).cast("int"), first
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, beam: int = 96, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The k rows with the largest inner product for each query row, itself excepted.
 
@@ -156,13 +224,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, beam:
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asked"))
     usable = usable.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
     usable = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"), F.max("asked").alias("asked"))
-    sizes = usable.agg(F.count("*"), F.count_if("asked")).first()
-    shards, blocks = ceil(sizes[0] / shard_rows) or 1, ceil(sizes[1] / QUERY_ROWS) or 1
+    usable = reliable_checkpoint(usable)
+    shard, shards = _shards(usable, shard_rows)
+    blocks = ceil(usable.where("asked").count() / QUERY_ROWS) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    shard = F.pmod(F.xxhash64(F.lit("shard"), "vec_id"), F.lit(shards)).cast("int")
     block = F.pmod(F.xxhash64(F.lit("block"), "vec_id"), F.lit(blocks)).cast("int")
-    rows = usable.select("vec_id", "vector", shard.alias("shard"), every(blocks).alias("block")).groupBy("shard", "block")
+    graphs = reliable_checkpoint(usable.select("vec_id", "vector", shard.alias("shard")).groupBy("shard").applyInPandas(build_shard, GRAPH))
+    stored = graphs.select("*", every(blocks).alias("block")).groupBy("shard", "block")
     asked = usable.where("asked").select("vec_id", "vector", every(shards).alias("shard"), block.alias("block")).groupBy("shard", "block")
-    found = rows.cogroup(asked).applyInPandas(lambda r, q: search_shard(r, q, k, beam), FOUND)
+    found = stored.cogroup(asked).applyInPandas(lambda s, q: search_shard(s, q, k, beam), FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

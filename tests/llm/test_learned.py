@@ -1,6 +1,7 @@
 """Held-out accuracy of the learned operators and recall of the neighbour search."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import neighbours, queries, toxicity
@@ -60,3 +61,40 @@ def test_neighbours_recall_and_odd_vectors(spark):
     near = {q: [i for i in np.argsort(-(points @ points[q])) if i != q][:10] for q in range(0, 1500, 20)}
     assert len(found) == 750
     assert np.mean([r.vec_id in near[r.query_id] for r in found]) > 0.9
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.2, 0.4, 1.5])
+def test_neighbours_of_vectors_of_uneven_lengths(spark, spread):
+    random = np.random.default_rng(5)
+    points = random.normal(size=(3000, 24))
+    points *= (np.exp(spread * random.normal(size=3000)) / np.linalg.norm(points, axis=1))[:, None]
+    df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=20, shard_rows=1500).collect()
+    exact = points @ points.T
+    near = {q: [i for i in np.argsort(-exact[q]) if i != q][:20] for q in range(0, 3000, 20)}
+    assert len(found) == 150 * 20
+    assert np.mean([r.vec_id in near[r.query_id] for r in found]) > 0.9
+    assert all(np.isclose(r.score, exact[r.query_id, r.vec_id]) for r in found)
+
+
+def test_all_candidates_of_small_tables_and_ties(spark):
+    random = np.random.default_rng(6)
+    for n in (1, 2, 7, 19):
+        points = np.round(random.normal(size=(n, 3)), 1) + 0.05
+        points[n // 2 :] = points[0]
+        df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+        rows = neighbours.nearest_neighbours(df, F.lit(True), k=20).collect()
+        got = {q: [r.vec_id for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == q] for q in range(n)}
+        score = lambda q, i: float(sum(points[i] * points[q]))
+        assert got == {q: sorted((i for i in range(n) if i != q), key=lambda i: (-round(score(q, i), 9), i)) for q in range(n)}
+    assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_every_point_of_a_graph_can_be_reached():
+    random = np.random.default_rng(8)
+    for n in (1, 2, 30, 700):
+        graph = neighbours.Graph(neighbours._pad(random.normal(size=(n, 4)) * random.lognormal(0, 1, (n, 1))), degree=3)
+        reached, at = {graph.entry}, [graph.entry]
+        while at:
+            at = [int(e) for p in at for e in graph.edges[p] if e >= 0 and int(e) not in reached and not reached.add(int(e))]
+        assert len(reached) == n
