@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.pieces import library_encoder
 from marketlens.llm.token_files import encoder
 
 MOST_OPEN = 2048
@@ -91,15 +92,16 @@ class SumOfSquares:
             self.closed.append(sequence)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, remember: int = 1_500_000) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, remember: int | None = None) -> DataFrame:
     """Packs ``docs`` (doc_id, text) into sequences of at most ``capacity`` ids.
 
     Returns one row per piece: doc_id, start (its document's ids before it),
     length, ids (32-bit little-endian), doc_tokens (with the end id),
     sequence_id and offset in the sequence. Each id lies in exactly one piece.
     A null text is empty: one piece with the end id. Rows with equal or null
-    doc_id are documents of their own. A worker remembers the ids of up to
-    ``remember`` pieces of text, some 200 bytes each. An empty table gives no rows; other
+    doc_id are documents of their own. Workers keep what they learn of
+    the tokenizer for all their tasks; with ``remember`` they keep up to so many
+    pieces of text, and none beyond a task. An empty table gives no rows; other
     columns are ignored.
     """
 
@@ -123,8 +125,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in PIECES.split(", ")])
             return frame.astype({"doc_id": "Int64"})
 
+        pieces = encoder(tokenizer) if remember is None else library_encoder(tokenizer, remember)
         for frame in frames:
-            for doc_id, ids in zip(frame["doc_id"], encoder(tokenizer, remember).encode(frame["text"])):
+            for doc_id, ids in zip(frame["doc_id"], pieces.encode(frame["text"])):
                 packer.add(None if pd.isna(doc_id) else int(doc_id), np.frombuffer(ids + end, "<u4"))
             yield rows()
         packer.close_open()

@@ -91,7 +91,7 @@ def packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-def library_encoder(path: str, remember: int) -> PieceEncoder:
+def library_encoder(path: str, remember: int = 1_500_000) -> PieceEncoder:
     """An encoder on the tokenizers library for the byte-level tokenizer file at ``path``."""
     import os
 
