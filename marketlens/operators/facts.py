@@ -29,11 +29,11 @@ def orders_in_window(shop_orders: DataFrame, start=DEFAULT_WINDOW[0], end_exclus
     Repeated export rows of an order are exact copies, so one row per
     ``order_id`` is kept. The purchase time is part of the key, which lets
     Spark move the narrower date range of a report below this step and into
-    the scan, as it does with the window itself.
+    the scan, as it does with the window itself. Rows are dealt by ``order_id``
+    alone, so that copies meet and the joins that follow need no second shuffle.
     """
-    return shop_orders.where(in_window("order_purchase_timestamp", start, end_exclusive)).dropDuplicates(
-        ["order_id", "order_purchase_timestamp"]
-    )
+    in_range = shop_orders.where(in_window("order_purchase_timestamp", start, end_exclusive))
+    return in_range.repartition("order_id").dropDuplicates(["order_id", "order_purchase_timestamp"])
 
 
 def restrict_to_orders(child: DataFrame, orders: DataFrame) -> DataFrame:

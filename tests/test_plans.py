@@ -71,3 +71,14 @@ def test_hot_keys_are_combined_before_they_are_shuffled(spark, sf0001, name, key
     lines = out.getvalue().splitlines()
     below = [b for a, b in zip(lines, lines[1:]) if f"Exchange hashpartitioning({key}#" in a]
     assert below and all("Aggregate(key" in b for b in below), below
+
+
+def test_orders_are_shuffled_by_id_alone(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Marketplace.open(spark, sf0001).orders_fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(order_id#" in line]
+    assert keys and all("order_purchase_timestamp" not in k for k in keys)
