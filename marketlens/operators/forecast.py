@@ -417,3 +417,19 @@ class RevenueForecast:
             "mae",
             "mape",
         )
+
+
+def forecast_accuracy(status: DataFrame) -> DataFrame:
+    """The series that are long enough to backtest, ranked by mean absolute percentage error, ties by key.
+
+    ``status`` comes from ``RevenueForecast.series_status``. Series are ranked
+    within steps of a thousandth, behind a count of those in smaller steps, so
+    that no task sorts all of them.
+    """
+    scored = reliable_checkpoint(status.where("status = 'ok'"))
+    step = F.coalesce(F.least(F.floor(F.col("mape") * 1000), F.lit(1_000_000)), F.lit(1_000_001)).alias("step")
+    before = F.coalesce(F.sum("n").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    steps = scored.groupBy(step).agg(F.count("*").alias("n")).select("step", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy("step").orderBy(F.asc_nulls_last("mape"), KEY))
+    ranked = scored.select("*", step).join(steps, "step").withColumn("rank", (F.col("before") + within).cast("int"))
+    return ranked.select("rank", KEY, "days", "backtest_days", "r2", "mae", "mape")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import ts_literal
 from marketlens.operators import baskets as ba
+from marketlens.operators import buyers as buy
 from marketlens.operators import cohorts as co
 from marketlens.operators import delivery_risk as risk
 from marketlens.operators import facts as fx
@@ -22,12 +23,14 @@ from marketlens.operators import geography as geo
 from marketlens.operators import marts as mt
 from marketlens.operators import migration as mig
 from marketlens.operators import payments as pay
+from marketlens.operators import prices
 from marketlens.operators import recommend as rec
 from marketlens.operators import reporting as rep
 from marketlens.operators import reviews as rv
 from marketlens.operators import sales as sa
 from marketlens.operators import segment as seg
 from marketlens.operators import sellers as se
+from marketlens.operators import shipping as ship
 from marketlens.plans.catalog import Marketplace
 from marketlens.sources.readers import Sources
 from marketlens.plans import publish as pub
@@ -241,6 +244,28 @@ def value_vs_delivery(spark, root):
     return pay.value_vs_delivery(mt.orders_sample(_m(spark, root).orders_fact))
 
 
+def distinct_buyers(spark, root, start=START, end=END):
+    return buy.distinct_buyers(save_named(buy.buyers_daily(_m(spark, root).orders_fact), "buyers_daily"), start, end)
+
+
+def product_price_changes(spark, root):
+    return prices.product_price_changes(_m(spark, root).sold_lines)
+
+
+def shipping_lane_performance(spark, root):
+    m = _m(spark, root)
+    return ship.shipping_lane_performance(m.orders, m.lines, m.sources["buyers"], m.sources["merchants"])
+
+
+def nearest_sellers(spark, root):
+    m = _m(spark, root)
+    return ship.nearest_sellers(m.sources["buyers"], m.sources["merchants"], m.zip_geolocation)
+
+
+def seller_forecast_accuracy(spark, root):
+    return fc.forecast_accuracy(_keyed(spark, root, "seller_id").series_status()).withColumnRenamed(fc.KEY, "seller_id")
+
+
 def late_delivery_risk(spark, root):
     """Scores the open orders; a backtest is stored as the table ``late_delivery_backtest``."""
     features = reliable_checkpoint(risk.risk_features(_m(spark, root).orders_fact))
