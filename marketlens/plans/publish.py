@@ -7,8 +7,9 @@ consider publications that have a manifest, and take the newest, so they see
 either the old set or the new one, never a mix. Older publications are left
 in place for readers that still hold them.
 
-The four facts are written first; the marts are then computed from the
-stored facts, so the raw tables are joined once per publication.
+``orders_fact`` is written first. The other facts take their orders from the
+stored table and the marts are computed from the stored facts, so orders are
+joined with their lines, payments, reviews and buyers once per publication.
 """
 
 from __future__ import annotations
@@ -125,6 +126,8 @@ def publish_marts(spark: SparkSession, raw_root: str, store: str, fmt: str = "pa
         df = getattr(m, name) if name in FACTS else MART_BUILDERS[name](facts)
         schemas[name] = _write_by_year(df, f"{base}/{name}")
         stored[name] = read_table(spark, base, name, schemas)
+        if name == "orders_fact":
+            m = m.with_stored_orders(stored[name])
     counts = {name: df.count() for name, df in stored.items()}
     manifest = {
         "schema_version": SCHEMA_VERSION,

@@ -62,3 +62,24 @@ def test_published_tables_equal_the_jobs(spark, sf0001, tmp_path):
     assert tables["orders_fact"].exceptAll(m.orders_fact.select(*tables["orders_fact"].columns)).count() == 0
     total = tables["orders_daily"].agg(F.sum("revenue_sum")).first()[0]
     assert total == m.orders_fact.agg(F.sum("total_order_value")).first()[0]
+
+
+def test_only_the_order_fact_is_built_from_raw_orders(spark, sf0001, tmp_path, monkeypatch):
+    from marketlens.plans.catalog import Marketplace
+
+    read, write = {}, pub._write_by_year
+
+    def noted(df, path):
+        read[path.rsplit("/", 1)[1]] = " ".join(df.inputFiles())
+        return write(df, path)
+
+    monkeypatch.setattr(pub, "_write_by_year", noted)
+    store = str(tmp_path / "store")
+    pub.publish_marts(spark, sf0001, store)
+    assert [name for name, files in read.items() if "/shop_orders.parquet" in files] == ["orders_fact"]
+    tables, _ = pub.load_marts(spark, sf0001, store)
+    m = Marketplace.open(spark, sf0001)
+    for name in ("order_items_fact", "payments_fact", "seller_orders_fact"):
+        want = getattr(m, name)
+        assert tables[name].columns == want.columns
+        assert tables[name].count() == want.count() and tables[name].exceptAll(want).count() == 0
