@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import as_date, in_date_range, rank_top
 from marketlens.operators.sales import DEFAULT_RANGE
+from marketlens.sources.store import reliable_checkpoint
 
 TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
 
@@ -168,13 +169,14 @@ def review_box_stats(
 
     One aggregate counts the rows per (category, score), NULL scores included;
     that table has a row per category and distinct score, however many
-    reviews there are. The category ranking (rows per category are distinct
-    orders), the exact weighted ``percentile`` and the fences all work on it.
+    reviews there are. It is stored, since the category ranking (rows per
+    category are distinct orders), the exact weighted ``percentile`` and the
+    fences all work on it and would each join the facts again.
     """
     rows = order_categories_in_range(order_category_reviews, start, end)
     if category is not None:
         rows = rows.where(_category_match(category))
-    counts_all = rows.groupBy("category_display", "review_score").agg(F.count(F.lit(1)).alias("freq"))
+    counts_all = reliable_checkpoint(rows.groupBy("category_display", "review_score").agg(F.count(F.lit(1)).alias("freq")))
     totals = counts_all.groupBy("category_display").agg(F.sum("freq").alias("order_count"))
     cats = rank_top(totals, [F.desc("order_count"), F.asc("category_display")], n).select("category_display")
     counts = counts_all.where(F.col("review_score").isNotNull()).join(F.broadcast(cats), "category_display", "left_semi")

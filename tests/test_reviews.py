@@ -1,5 +1,6 @@
 """Review scope operators checked against plain Python over made-up comments."""
 
+import datetime as dt
 import re
 from collections import Counter
 
@@ -60,3 +61,13 @@ def test_stop_words_are_plain_lower_case_text():
     words = rv.english_stop_words()
     assert "the" in words and "you're" in words
     assert all(w == w.lower() and " " not in w for w in words)
+
+
+def test_box_statistics_read_the_facts_once(spark, tmp_path):
+    # made-up scores: 1 to 5 for toys, where 1 to 5 are all within the fences
+    rows = [(f"o{i}", "Toys", float(i), dt.date(2018, 1, 1)) for i in range(1, 6)]
+    schema = "order_id string, category_display string, review_score double, order_date date"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "order_categories"))
+    box = rv.review_box_stats(spark.read.parquet(str(tmp_path / "order_categories")))
+    assert [tuple(r) for r in box.collect()] == [("Toys", 5, 2.0, 3.0, 4.0, 1.0, 5.0, 0)]
+    assert not [f for f in box.inputFiles() if "order_categories" in f]
