@@ -20,7 +20,9 @@ restricted to the touched days, so the semi joins prune the children.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -123,26 +125,29 @@ class DailyMartMaintainer:
         )
         return self.build(self._catalog(on_days))
 
-    def _touched_days(self, batch: Mapping[str, DataFrame]) -> DataFrame:
-        """Purchase days of orders in the batch or named by its child rows."""
-        received = self.received("shop_orders")
-        parts = []
-        if "shop_orders" in batch:
-            parts.append(batch["shop_orders"].select(F.to_date("order_purchase_timestamp").alias("order_date")))
-        for child in CHILDREN:
-            if child in batch and child in self.streamed:
-                named = batch[child].select("order_id").distinct()
-                parts.append(
-                    received.join(named, "order_id", "left_semi").select(
-                        F.to_date("order_purchase_timestamp").alias("order_date")
-                    )
-                )
-        if not parts:
-            return self.spark.range(0).select(F.lit(None).cast("date").alias("order_date"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.where(F.col("order_date").isNotNull()).distinct()
+    def _touched_days(self, batch: Mapping[str, DataFrame]) -> list[dt.date]:
+        """Purchase days of orders in the batch or named by its child rows.
+
+        Only orders of days that the batch's own orders leave untouched are
+        matched with its child rows; without such days nothing is joined.
+        """
+        day = F.to_date("order_purchase_timestamp")
+
+        def days(orders: DataFrame) -> set[dt.date]:
+            return {r["day"] for r in orders.select(day.alias("day")).where("day is not null").distinct().collect()}
+
+        touched = days(batch["shop_orders"]) if "shop_orders" in batch else set()
+        named = [batch[c].select("order_id") for c in CHILDREN if c in batch and c in self.streamed]
+        if named:
+            received = self.received("shop_orders")
+            others = sorted(days(received) - touched)
+            if others:
+                on_others = received.join(F.broadcast(self._days(others)), day == F.col("order_date"), "left_semi")
+                touched |= days(on_others.join(reduce(DataFrame.union, named), "order_id", "left_semi"))
+        return sorted(touched)
+
+    def _days(self, days: list[dt.date]) -> DataFrame:
+        return self.spark.createDataFrame([(d,) for d in days], "order_date date")
 
     def apply(self, batch_id, batch: Mapping[str, DataFrame]) -> bool:
         """Merge one batch; returns False when it was applied before."""
@@ -150,14 +155,15 @@ class DailyMartMaintainer:
         if self.is_applied(bid):
             return False
         previous = self._latest_version()
+        stored = {}
         for table, rows in batch.items():
             if table not in self.streamed:
                 continue
             conformed = rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])
-            conformed.write.mode("overwrite").parquet(f"{self.store}/raw/{table}/batch={bid}")
-        touched = self._touched_days(batch)
-        days = [r["order_date"] for r in touched.collect()]
-        days_df = self.spark.createDataFrame([(d,) for d in days], "order_date date")
+            path = f"{self.store}/raw/{table}/batch={bid}"
+            conformed.write.mode("overwrite").parquet(path)
+            stored[table] = self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        days_df = self._days(self._touched_days(stored))
         fresh = self._recompute(days_df)
         if previous is None:
             merged = fresh

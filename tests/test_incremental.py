@@ -62,3 +62,14 @@ def test_unknown_mart_is_rejected(spark, tmp_path):
     with pytest.raises(ValueError):
         DailyMartMaintainer(spark, "no_such_mart", str(tmp_path))
     assert set(SCHEMAS) >= {"shop_orders", "order_lines"}
+
+
+def test_a_late_line_renews_a_day_without_new_orders(spark, tmp_path):
+    src = fixture_sources(spark)
+    expected = mt.orders_daily(Marketplace(src).orders_fact)
+    m = DailyMartMaintainer(spark, "orders_daily", str(tmp_path / "store"))
+    orders, lines = src["shop_orders"], src["order_lines"]
+    m.apply(0, {"shop_orders": orders.where("order_id <> 'o2'"), "order_lines": lines.where("order_id = 'o5'"), "order_reviews": src["order_reviews"]})
+    m.apply(1, {"shop_orders": orders.where("order_id = 'o2'"), "order_lines": lines.where("order_id <> 'o5'")})
+    got = m.current()
+    assert not compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns)
