@@ -21,7 +21,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.store import reliable_checkpoint
@@ -209,8 +209,11 @@ def fit_examples(
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [Counter(terms_of(text)) for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [" ".join(c) for c in found], "counts": [np.fromiter(c.values(), "<i4", len(c)).tobytes() for c in found]})
+            # the terms of only a few examples are Python strings at a time
+            for i in range(0, len(frame), BATCH):
+                part = frame[i : i + BATCH]
+                found = [Counter(terms_of(text)) for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "toxic": part["toxic"], "terms": [" ".join(c) for c in found], "counts": [np.fromiter(c.values(), "<i4", len(c)).tobytes() for c in found]})
 
     rows = examples.mapInPandas(counted, "doc_id long, toxic boolean, terms string, counts binary").orderBy("doc_id")
     places: dict[str, int] = {}
@@ -231,13 +234,14 @@ def toxicity(text: Column, index: ExampleIndex) -> Column:
     Null and empty texts, and texts that share no term with any example, get
     the rate of toxic examples among those without a term.
     """
-    shared = index
+    # a worker reads the index once for all its tasks
+    shared = SparkSession.active().sparkContext.broadcast(index)
 
     @F.arrow_udf("score double, evidence array<long>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             # only a few texts are Python strings at a time
-            found = [x for i in range(0, len(texts), BATCH) for x in shared.scores(texts[i : i + BATCH].to_pylist())]
+            found = [x for i in range(0, len(texts), BATCH) for x in shared.value.scores(texts[i : i + BATCH].to_pylist())]
             score, evidence = pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))
             yield pa.StructArray.from_arrays([score, evidence], ["score", "evidence"])
 

@@ -45,6 +45,19 @@ def test_toxicity_of_rare_insults_and_copies(spark):
     assert nothing.evidence == [] and 0 < nothing.score < 1
 
 
+def test_a_worker_reads_the_index_once_for_all_its_tasks(spark):
+    class Index:
+        """Becomes an object that names its process and the time at which it was read there."""
+
+        def __reduce__(self):
+            scores = "lambda self, texts: [(0.5, [__import__('os').getpid(), self.read])] * len(texts)"
+            return eval, (f"type('Index', (), {{'read': __import__('time').time_ns(), 'scores': {scores}}})()",)
+
+    texts = spark.range(400).repartition(40).select(F.col("id").cast("string").alias("text"))
+    readings = {tuple(r.t.evidence) for r in texts.select(toxicity.toxicity(F.col("text"), Index()).alias("t")).collect()}
+    assert len(readings) == len({process for process, _ in readings})
+
+
 def test_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = queries.languages(spark, sf001).where("held_out").join(docs, "doc_id").collect()
