@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.pieces import PieceEncoder, check_byte_level
+from marketlens.llm.pieces import PieceEncoder, byte_signs, check_byte_level
 
 #: Unicode white space, as byte-level tokenizers split at it
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -34,13 +34,6 @@ TREE_CELLS = 1 << 16
 ROWS = 500
 
 
-def byte_signs() -> dict[int, str]:
-    """The printable sign that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 class BytePairs:
     """Merges of a byte-level tokenizer file, applied to many words at once."""
 

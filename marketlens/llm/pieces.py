@@ -9,25 +9,29 @@ asks the tokenizer only for new ones. The ids equal those of the whole text.
 from __future__ import annotations
 
 import json
+import re
 from array import array
-from collections.abc import Callable, Iterator
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from string import punctuation
 
 BATCH_CHARS = 1_000_000
-STOPS = ",.!?;:"
+#: letters, behind a space or not, that every version of Unicode knows as such
+LETTERS = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0400-\u0481]+")
 
 
 class PieceEncoder:
     """Encodes texts through ``encode_many``, remembering up to ``remember`` pieces.
 
-    ``encode_many`` maps a list of strings to a list of id lists. ``special``
+    ``encode_many`` maps a list of strings to their id lists, one after another. ``special``
     are strings that the tokenizer takes as one token wherever they stand;
     texts holding one are encoded whole.
     """
 
     def __init__(
         self,
-        encode_many: Callable[[list[str]], list[list[int]]],
+        encode_many: Callable[[list[str]], Iterable[list[int]]],
         special: tuple[str, ...] = (),
         remember: int = 1_500_000,
     ):
@@ -57,8 +61,8 @@ class PieceEncoder:
             self.known = {p: self.known[p] for p in met if p in self.known}
         # white space at the end of a piece belongs to the next one: such texts are encoded whole
         new = [p for p in met if p not in self.known and p and not p[-1].isspace()]
-        # stops after a letter or digit are tokens of their own
-        words = {p: w for p in new if (w := p.rstrip(STOPS)) and w[-1].isalnum()}
+        # signs after the last letter or digit are tokens of their own
+        words = {p: w for p in new if (w := p.rstrip(punctuation)) and w[-1].isalnum()}
         stops = {p: p[len(w):] for p, w in words.items()}
         unknown = {w for p in new if (w := words.get(p, p)) not in self.known}
         parts = [w if w[0] == "\n" else " " + w for w in unknown]
@@ -103,9 +107,27 @@ def library_encoder(path: str, remember: int = 1_500_000) -> PieceEncoder:
     tokenizer.no_padding()
     with open(path, encoding="utf-8") as f:
         special = check_byte_level(json.load(f))
-    return PieceEncoder(
-        lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special, remember
-    )
+    model = tokenizer.model
+    signs = "".join("\n" if b == 10 else sign for b, sign in sorted(byte_signs().items()))
+    # an added token may stand within a word only if it has nothing but letters itself
+    direct = not any(LETTERS.fullmatch(s.lstrip() or "a") for s in special)
+
+    def encode_many(texts: list[str]) -> Iterator[list[int]]:
+        """Letters alone are never cut, so they go to the tokenizer's model at once."""
+        is_word = [direct and LETTERS.fullmatch(t) is not None for t in texts]
+        words = "\n".join(t for t, w in zip(texts, is_word) if w).encode()
+        merged = map(model.tokenize, charmap_decode(words, "strict", signs)[0].split("\n"))
+        others = iter(tokenizer.encode_batch_fast([t for t, w in zip(texts, is_word) if not w], add_special_tokens=False))
+        return ([token.id for token in next(merged)] if w else next(others).ids for w in is_word)
+
+    return PieceEncoder(encode_many, special, remember)
+
+
+def byte_signs() -> dict[int, str]:
+    """The printable sign that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 def check_byte_level(spec: dict) -> tuple[str, ...]:

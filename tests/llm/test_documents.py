@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marketlens.llm import bpe, packing, quality, sharding, simhash, substrings, token_files
+from marketlens.llm import bpe, packing, pieces, quality, sharding, simhash, substrings, token_files
 from marketlens.llm.components import connected_components
 from marketlens.llm.elias_fano import EliasFano
 
@@ -160,6 +160,22 @@ def test_bpe_of_uneven_texts(tokenizer):
     assert [np.frombuffer(i, "<u4").tolist() for i in bpe.piece_encoder(tokenizer).encode(odd)] == expected
 
 
+def test_pieces_have_the_ids_of_the_whole_text(tokenizer):
+    # made up for the test: letters of several scripts, signs before, within and after words
+    odd = [" Straße élan ǆ ʯ Ѐзык ҁ҂ δέλτα 漢字 ª", "it's 'tis dogs' a'' x'\"s (one) two)) #3## ²! é́ ×a÷", "word\nWord word### word) <|endoftext|>word"]
+    library = Tokenizer.from_file(tokenizer)
+    expected = [library.encode(t, add_special_tokens=False).ids for t in odd]
+    assert [np.frombuffer(i, "<u4").tolist() for i in pieces.library_encoder(tokenizer).encode(odd)] == expected
+
+
+def test_a_word_is_encoded_once_whatever_signs_follow(tokenizer):
+    encoder = pieces.library_encoder(tokenizer)
+    encode_many, asked = encoder.encode_many, []
+    encoder.encode_many = lambda texts: encode_many(asked.extend(texts) or texts)
+    list(encoder.encode(["a word word, word### word) (word"]))
+    assert [t for t in asked if t.startswith(" word")] == [" word"]
+
+
 def test_packing_keeps_every_id_once(docs, ids, tokenizer):
     sequences = defaultdict(list)
     found = 0
