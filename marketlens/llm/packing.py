@@ -12,17 +12,20 @@ each task leaves at most one sequence partly filled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.pieces import library_encoder
+from marketlens.llm.pieces import PieceEncoder, library_encoder
 from marketlens.llm.token_files import encoder
 
 MOST_OPEN = 2048
+#: finished sequences that a task holds before it hands them on, and documents it reads at a time
+MOST_CLOSED = 1024
+ROWS = 1000
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -92,6 +95,37 @@ class SumOfSquares:
             self.closed.append(sequence)
 
 
+def pack_batches(batches: Iterable[pa.RecordBatch], pieces: PieceEncoder, end_id: int, capacity: int, next_id: int) -> Iterator[pa.RecordBatch]:
+    """Packs one task's documents; sequences are numbered from ``next_id`` and handed on about ``MOST_CLOSED`` at a time."""
+    packer = SumOfSquares(capacity)
+    end = np.array([end_id], "<u4").tobytes()
+    names = [c.split()[0] for c in PIECES.split(", ")]
+
+    def rows() -> pa.RecordBatch:
+        nonlocal next_id
+        out = []
+        for sequence in packer.closed:
+            offset = 0
+            for doc_id, start, ids, total in sequence:
+                out.append((doc_id, start, len(ids), ids.tobytes(), total, next_id, offset))
+                offset += len(ids)
+            next_id += 1
+        packer.closed = []
+        columns = zip(*out) if out else [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names=names)
+
+    for batch in batches:
+        # neither all texts nor all ids of a batch stand in memory
+        for a in range(0, batch.num_rows, ROWS):
+            part = batch.slice(a, ROWS)
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), pieces.encode(part["text"].to_pylist())):
+                packer.add(doc_id, np.frombuffer(ids + end, "<u4"))
+                if len(packer.closed) >= MOST_CLOSED:
+                    yield rows()
+    packer.close_open()
+    yield rows()
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, remember: int | None = None) -> DataFrame:
     """Packs ``docs`` (doc_id, text) into sequences of at most ``capacity`` ids.
 
@@ -105,32 +139,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     columns are ignored.
     """
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        packer = SumOfSquares(capacity)
-        next_id = TaskContext.get().partitionId() << 33
-        end = np.array([end_id], "<u4").tobytes()
-
-        def rows() -> pd.DataFrame:
-            nonlocal next_id
-            out = []
-            for sequence in packer.closed:
-                offset = 0
-                for doc_id, start, ids, total in sequence:
-                    out.append((doc_id, start, len(ids), ids.tobytes(), total, next_id, offset))
-                    offset += len(ids)
-                next_id += 1
-            packer.closed = []
-            frame = pd.DataFrame(out, columns=[c.split()[0] for c in PIECES.split(", ")])
-            return frame.astype({"doc_id": "Int64"})
-
         pieces = encoder(tokenizer) if remember is None else library_encoder(tokenizer, remember)
-        for frame in frames:
-            for doc_id, ids in zip(frame["doc_id"], pieces.encode(frame["text"])):
-                packer.add(None if pd.isna(doc_id) else int(doc_id), np.frombuffer(ids + end, "<u4"))
-            yield rows()
-        packer.close_open()
-        yield rows()
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, PIECES)
+        yield from pack_batches(batches, pieces, end_id, capacity, TaskContext.get().partitionId() << 33)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -176,6 +177,16 @@ def test_a_word_is_encoded_once_whatever_signs_follow(tokenizer):
     assert [t for t in asked if t.startswith(" word")] == [" word"]
 
 
+def test_packing_hands_on_sequences_before_a_batch_ends(tokenizer):
+    text = "one two three four " * 40
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": [text] * 3000})
+    out = list(packing.pack_batches([batch], pieces.library_encoder(tokenizer), 0, 64, 5))
+    # a batch of the result has what was finished and, when the open ones are laid together, those
+    assert max(len(b["sequence_id"].unique()) for b in out) <= packing.MOST_CLOSED + packing.MOST_OPEN
+    assert sorted({i for b in out for i in b["sequence_id"].to_pylist()})[:2] == [5, 6]
+    assert {i for b in out for i in b["doc_id"].to_pylist()} == set(range(3000))
+
+
 def test_packing_keeps_every_id_once(docs, ids, tokenizer):
     sequences = defaultdict(list)
     found = 0
