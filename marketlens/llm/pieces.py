@@ -13,10 +13,13 @@ import re
 from array import array
 from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 from string import punctuation
 
-BATCH_CHARS = 1_000_000
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+BATCH_CHARS = 4_000_000
 #: letters, behind a space or not, that every version of Unicode knows as such
 LETTERS = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0400-\u0481]+")
 
@@ -50,46 +53,44 @@ class PieceEncoder:
             if size > BATCH_CHARS:
                 yield from self._encode_group(group)
                 group, size = [], 0
-        yield from self._encode_group(group)
+        if group:
+            yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         # a line break starts a piece of its own; all other pieces follow a space
-        cut = [t.replace("\n", " \n").split(" ") for t in texts]
-        met = set(chain.from_iterable(p[1:] for p in cut))
+        cut = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n"), " ")
+        starts, pieces = cut.offsets.to_numpy(), cut.values.dictionary_encode()
+        met, heads = (a.to_numpy(zero_copy_only=False).tolist() for a in (pieces.dictionary, cut.values.take(cut.offsets[:-1])))
         if len(self.known) + len(met) > self.remember:
             # what this group shares with earlier ones recurs, the rest is mostly rare
             self.known = {p: self.known[p] for p in met if p in self.known}
+        known = self.known
         # white space at the end of a piece belongs to the next one: such texts are encoded whole
-        new = [p for p in met if p not in self.known and p and not p[-1].isspace()]
+        new = [p for p in met if p not in known and p and not p[-1].isspace()]
         # signs after the last letter or digit are tokens of their own
-        words = {p: w for p in new if (w := p.rstrip(punctuation)) and w[-1].isalnum()}
-        stops = {p: p[len(w):] for p, w in words.items()}
-        unknown = {w for p in new if (w := words.get(p, p)) not in self.known}
-        parts = [w if w[0] == "\n" else " " + w for w in unknown]
-        asked = [*parts, *set(stops.values()), *(p[0] for p in cut)]
-        ids = self.encode_many(asked)
-        made = dict(zip(asked, map(packed, ids)))
-        for p in new:
-            word = words.get(p, p)
-            first = self.known.get(word) or made[word if word[0] == "\n" else " " + word]
-            self.known[word] = first
-            self.known[p] = first + made[stops[p]] if p != word else first
-        out = [self._join(t, p, made[p[0]]) for t, p in zip(texts, cut)]
-        whole = [i for i, ids in enumerate(out) if ids is None]
+        words = {p: w for p in new if p[-1] in punctuation and (w := p.rstrip(punctuation)) and w[-1].isalnum()}
+        stops = {p[len(w) :] for p, w in words.items()}
+        unknown = {w for p in new if (w := words.get(p, p)) not in known}
+        asked = [w if w[0] == "\n" else " " + w for w in unknown]
+        ids = map(packed, self.encode_many([*asked, *stops, *heads]))
+        known.update(zip(unknown, ids))
+        made = dict(zip(stops, ids))
+        known.update((p, known[w] + made[p[len(w) :]]) for p, w in words.items())
+
+        alone = np.diff(starts) == 1
+        even = [a or (h != "" and not h[-1].isspace()) for a, h in zip(alone.tolist(), heads)]
+        first = [i if e and not any(s in t for s in self.special) else None for i, e, t in zip(ids, even, texts)]
+        # every piece takes its ids by its number among those met, the head of a text those made for it
+        number = pieces.indices.to_numpy().astype(np.int64)
+        number[starts[:-1]] = np.arange(len(met), len(met) + len(texts))
+        joined = pa.array([*map(known.get, met), *first], pa.large_binary()).take(pa.array(number))
+        ends, data = np.frombuffer(joined.buffers()[1], np.int64)[starts].tolist(), joined.buffers()[2]
+        out = [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
+        whole = np.flatnonzero(np.add.reduceat(joined.is_null().to_numpy(zero_copy_only=False), starts[:-1], dtype=int)).tolist()
         for i, ids in zip(whole, self.encode_many([texts[i] for i in whole])):
             out[i] = packed(ids)
         return out
 
-    def _join(self, text: str, pieces: list[str], head: bytes) -> bytes | None:
-        """Ids of a text from those of its pieces; None if it must be encoded whole."""
-        uneven = len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace())
-        if not uneven and not any(s in text for s in self.special):
-            try:
-                return head + b"".join(map(self.known.__getitem__, pieces[1:]))
-            except KeyError:
-                pass
-        return None
-
 
 def packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()

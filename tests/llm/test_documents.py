@@ -177,6 +177,19 @@ def test_a_word_is_encoded_once_whatever_signs_follow(tokenizer):
     assert [t for t in asked if t.startswith(" word")] == [" word"]
 
 
+def test_a_word_is_asked_once_in_a_few_million_characters():
+    asked = []
+
+    def encode_many(texts):
+        asked.extend(texts)
+        return [[len(t)] for t in texts]
+
+    between = "x" + " y" * 300_000
+    encoder = pieces.PieceEncoder(encode_many, remember=2)
+    list(encoder.encode([between + " word", between, between, between, "x word"]))
+    assert asked.count(" word") == 1
+
+
 def test_packing_hands_on_sequences_before_a_batch_ends(tokenizer):
     text = "one two three four " * 40
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": [text] * 3000})
