@@ -31,7 +31,7 @@ WORDS = regex.compile(
 )
 NO_PAIR = 1 << 62
 TREE_CELLS = 1 << 16
-ROWS = 500
+ROWS = 1000
 
 
 class BytePairs:
@@ -124,7 +124,7 @@ class BytePairs:
         return [list(chain.from_iterable(map(known.__getitem__, words))) for words in cut]
 
     def _words(self, text: str) -> list[str]:
-        if not any(s in text for s in self.special):
+        if not (self.special_split and self.special_split.search(text)):
             return WORDS.findall(text)
         parts = self.special_split.split(text)
         return [w for p in parts for w in ([p] if p in self.special_ids else WORDS.findall(p))]
@@ -134,7 +134,7 @@ class BytePairs:
 def piece_encoder(path: str) -> PieceEncoder:
     """One table of merges per worker and tokenizer file."""
     table = BytePairs(path)
-    return PieceEncoder(table.encode, table.special, remember=300_000)
+    return PieceEncoder(table.encode, table.special, remember=1_000_000)
 
 
 @cache
