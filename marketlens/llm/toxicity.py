@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ HEADS = (3, 4, 5)
 BLOCK = 64
 COMMON = 2048
 BATCH = 128
+REMEMBER = 200_000
 
 
 def terms_of(text: str | None) -> list[str]:
@@ -43,6 +45,26 @@ def terms_of(text: str | None) -> list[str]:
     return terms
 
 
+class Beginnings(dict):
+    """The number of the longest known beginning of a word by the word's first letters, -1 for none.
+
+    Up to ``REMEMBER`` answers are kept, since most words start like earlier ones.
+    """
+
+    def __init__(self, heads: dict[str, int]):
+        super().__init__()
+        self.heads = heads
+
+    def __missing__(self, start: str) -> int:
+        head = start[:-1]
+        while len(head) >= HEADS[0] and head not in self.heads:
+            head = head[:-1]
+        if len(self) >= REMEMBER:
+            self.clear()
+        found = self[start] = self.heads.get(head, -1)
+        return found
+
+
 class ExampleIndex:
     """Block-max inverted index over the TF-IDF vectors of labelled examples.
 
@@ -56,7 +78,7 @@ class ExampleIndex:
         # a beginning leads to itself and to its own beginnings, so a word needs one look-up for all of them
         places = {t: i for i, t in enumerate(terms) if not t.endswith(".")}
         self.heads = {t: i for i, t in enumerate(places)}
-        self.chains = np.array([[places.get(t[:k], -1) if k <= len(t) else -1 for k in HEADS] for t in places], dtype=np.int32).reshape(-1, len(HEADS))
+        self.chains = np.array([[places.get(t[:k], -1) if k <= len(t) else -1 for k in HEADS] for t in places] + [[-1] * len(HEADS)], dtype=np.int32)
         example = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
         term, count = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int32)]) for i in (0, 1))
         labels = np.array(toxic, dtype=bool)
@@ -98,6 +120,11 @@ class ExampleIndex:
         z = (toxic / n_toxic - clean / n_clean) / np.maximum(spread, 1e-9)
         return idf * np.sqrt(1 + z * z)
 
+    @cached_property
+    def beginnings(self) -> Beginnings:
+        """Filled where the index is used, so that it travels without them."""
+        return Beginnings(self.heads)
+
     @cached_property
     def postings(self) -> tuple[np.ndarray, ...]:
         """Row of each common term, the full rows by block and their largest weights; start, length, places and weights of the other terms' lists.
@@ -126,14 +153,10 @@ class ExampleIndex:
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The vector of a text over the terms that examples have."""
         words = WORD.findall((text or "").lower())
-        known = [i for i in map(self.words.get, words) if i is not None]
-        heads = [w[: HEADS[-1]] if len(w) > HEADS[-1] else w[:-1] for w in words if len(w) > HEADS[0]]
-        chains = []
-        while heads:
-            chains += [self.heads[h] for h in heads if h in self.heads]
-            heads = [h[:-1] for h in heads if h not in self.heads and len(h) > HEADS[0]]
-        terms = np.sort(np.concatenate([np.array(known, dtype=np.int32), self.chains[np.array(chains, dtype=np.int32)].ravel()]))
-        terms = terms[np.searchsorted(terms, 0) :]
+        known = np.fromiter(map(self.words.get, words, repeat(-1)), np.int32, len(words))
+        heads = np.fromiter(map(self.beginnings.__getitem__, [w[: HEADS[-1] + 1] for w in words]), np.int32, len(words))
+        terms = np.concatenate([known, self.chains[heads].ravel()])
+        terms = np.sort(terms[terms >= 0])
         first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])) if len(terms) else np.zeros(0, dtype=np.int64)
         return self._unit(terms[first], np.diff(np.append(first, len(terms))))
 
@@ -163,10 +186,12 @@ class ExampleIndex:
             for b in order[done : 2 * done + 4]:
                 open_ = np.flatnonzero(bounds[:, b] > least)
                 if len(open_):
-                    cosines[open_, b] = np.round(common[open_] @ full[b] + rest[open_, b], 6)
+                    of = common if len(open_) == len(common) else common[open_]
+                    cosines[open_, b] = np.round(of @ full[b] + rest[open_, b], 6)
             done = 2 * done + 4
-            if self.k < self.blocks * BLOCK:
-                least = np.partition(cosines.reshape(len(vectors), -1), -self.k, axis=1)[:, -self.k]
+            seen = cosines[:, order[:done]].reshape(len(vectors), -1)
+            if self.k < seen.shape[1]:
+                least = np.partition(seen, -self.k, axis=1)[:, -self.k]
         out = []
         for found, limit in zip(cosines.reshape(len(vectors), -1), least):
             places = np.flatnonzero((found >= limit) & (found > 0))

@@ -28,6 +28,21 @@ def test_block_bounds_keep_neighbours_exact():
         assert np.allclose(index.nearest(t, w)[1], cosines)
 
 
+def test_words_that_start_alike_share_one_search_for_their_beginning():
+    class Counted(dict):
+        reads = 0
+
+        def __contains__(self, key):
+            Counted.reads += 1
+            return super().__contains__(key)
+
+    found = [(np.array([0, 1]), np.array([1, 1]))] * 2
+    index = toxicity.ExampleIndex(["walking.", "wal"], [1, 2], [True, False], found, (1.0, 1.0), 1)
+    index.heads = Counted(index.heads)
+    terms, _ = index.read("walking " + "walker walked walkers " * 50)
+    assert terms.tolist() == [0, 1] and Counted.reads < 20
+
+
 def test_toxicity_of_rare_insults_and_copies(spark):
     # made-up texts: one insult is common, another begins like it, and one toxic example has no common insult at all
     words = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("nt", "rv", "lk")]
